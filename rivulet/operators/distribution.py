@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.functions.stats import normal_quantile
-from rivulet.operators.lookups import checked_broadcast
-from rivulet.operators.ranks import exact_quantiles, ranked
+from rivulet.operators.lookups import checked_broadcast, small_table
+from rivulet.operators.ranks import quantiles_of_sorted, ranked, sorted_values
 from rivulet.session import checkpoint_dir
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -27,36 +27,38 @@ def box_summary(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per group: n, quartiles, whiskers and the number of values beyond them.
 
     Whiskers sit at the most extreme values within 1.5 interquartile ranges of
-    the box, clamped so they never fall inside the box.
+    the box, clamped so they never fall inside the box. The sorted copy made
+    for the quartiles also feeds the whisker and outlier passes, so the input
+    is evaluated once.
     """
     keys = list(keys)
-    quart = exact_quantiles(df, keys, value, QUARTILES).withColumn("iqr", F.col("q3") - F.col("q1"))
-    fences = quart.select(*keys, "q1", "q3",
-                          (F.col("q1") - WHISKER_IQR * F.col("iqr")).alias("_lo_fence"),
-                          (F.col("q3") + WHISKER_IQR * F.col("iqr")).alias("_hi_fence"))
-    v = F.col(value)
-    rows = df.select(*keys, v.alias("_v")).filter(F.col("_v").isNotNull())
-    within = rows.join(checked_broadcast(fences), keys).groupBy(*keys).agg(
+    ordered = sorted_values(df, keys, value)
+    quart = small_table(quantiles_of_sorted(ordered, keys, QUARTILES))
+    iqr = F.col("q3") - F.col("q1")
+    fences = quart.select(*keys, "q1", "q3", (F.col("q1") - WHISKER_IQR * iqr).alias("_lo_fence"),
+                          (F.col("q3") + WHISKER_IQR * iqr).alias("_hi_fence"))
+    rows = ordered.select(*keys, F.col("value").alias("_v"))
+    within = rows.join(fences, keys).groupBy(*keys, "q1", "q3").agg(
         F.min(F.when(F.col("_v") >= F.col("_lo_fence"), F.col("_v"))).alias("_lo_in"),
         F.max(F.when(F.col("_v") <= F.col("_hi_fence"), F.col("_v"))).alias("_hi_in"))
-    whiskers = within.join(checked_broadcast(fences), keys).select(
+    whiskers = small_table(within.select(
         *keys,
         F.least(F.col("_lo_in"), F.col("q1")).alias("lower_whisker"),
-        F.greatest(F.col("_hi_in"), F.col("q3")).alias("upper_whisker"))
-    outliers = rows.join(checked_broadcast(whiskers), keys).groupBy(*keys).agg(
+        F.greatest(F.col("_hi_in"), F.col("q3")).alias("upper_whisker")))
+    outliers = rows.join(whiskers, keys).groupBy(*keys).agg(
         F.count_if((F.col("_v") < F.col("lower_whisker")) | (F.col("_v") > F.col("upper_whisker")))
         .alias("outliers"))
-    summary = quart.join(checked_broadcast(whiskers), keys).join(checked_broadcast(outliers), keys)
+    summary = quart.join(whiskers, keys).join(outliers, keys)
     return summary.select(*keys, "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers")
 
 
 def box_outliers(df: DataFrame, summary: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Rows beyond their group's whiskers, with ``side`` = 'low' or 'high'."""
     keys = list(keys)
-    bounds = summary.select(*keys, "lower_whisker", "upper_whisker")
+    bounds = small_table(summary.select(*keys, "lower_whisker", "upper_whisker"))
     v = F.col(value)
     side = F.when(v < F.col("lower_whisker"), F.lit("low")).when(v > F.col("upper_whisker"), F.lit("high"))
-    flagged = df.join(checked_broadcast(bounds), keys).withColumn("side", side)
+    flagged = df.join(bounds, keys).withColumn("side", side)
     return flagged.filter(F.col("side").isNotNull()).select(*df.columns, "side")
 
 
@@ -67,8 +69,9 @@ def histogram(df: DataFrame, key: str, value: str, max_bins: int = MAX_HISTOGRAM
     ``min(max_bins, floor(sqrt n))`` when the IQR is 0, and 1 when all values
     are equal. Bin i holds ``[lower, upper)``; the last bin also holds the maximum.
     """
-    quart = exact_quantiles(df, [key], value, {"q1": 0.25, "q3": 0.75})
-    rows = df.select(key, F.col(value).alias("_v")).filter(F.col("_v").isNotNull())
+    ordered = sorted_values(df, [key], value)
+    quart = quantiles_of_sorted(ordered, [key], {"q1": 0.25, "q3": 0.75})
+    rows = ordered.select(key, F.col("value").alias("_v"))
     spans = rows.groupBy(key).agg(F.min("_v").alias("lo"), F.max("_v").alias("hi"))
     params = quart.join(spans, key)
     n = F.col("n").cast("double")
@@ -79,9 +82,9 @@ def histogram(df: DataFrame, key: str, value: str, max_bins: int = MAX_HISTOGRAM
             .otherwise(F.least(F.lit(max_bins), F.floor(F.sqrt(n))))).cast("int")
     params = params.select(key, "lo", "hi", F.greatest(bins, F.lit(1)).alias("bins"))
     params = params.withColumn("width", (F.col("hi") - F.col("lo")) / F.col("bins"))
-    small = checked_broadcast(params)
+    params = small_table(params)
     idx = F.when(F.col("width") > 0, F.floor((F.col("_v") - F.col("lo")) / F.col("width")) + 1).otherwise(F.lit(1))
-    binned = rows.join(small, key).select(key, F.least(idx, F.col("bins")).cast("int").alias("bin"))
+    binned = rows.join(params, key).select(key, F.least(idx, F.col("bins")).cast("int").alias("bin"))
     counts = binned.groupBy(key, "bin").agg(F.count(F.lit(1)).alias("count"))
     frame = params.select(key, "lo", "hi", "bins", "width",
                           F.explode(F.sequence(F.lit(1), F.col("bins"))).alias("bin"))

@@ -13,33 +13,54 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rivulet.session import checkpoint_dir
+
 # Largest dimension broadcast to every task, in rows. Dimension rows here are
 # a few short strings and doubles (well under 200 bytes), so this keeps a
 # broadcast below a few hundred megabytes.
 DIMENSION_MAX_ROWS = 1_000_000
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = DIMENSION_MAX_ROWS) -> DataFrame:
+def checked_broadcast(df: DataFrame, max_rows: int = DIMENSION_MAX_ROWS,
+                      bound: DataFrame | None = None) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
 
-    The count reads at most ``max_rows + 1`` rows per task, so the check stays
-    cheap even when the table turns out to be large.
+    ``bound`` is an optional table with at least as many rows as ``df``, such
+    as the raw table a dimension was filtered and de-duplicated from; counting
+    a raw parquet table reads only file footers, which is cheaper than
+    evaluating ``df``. The count reads at most ``max_rows + 1`` rows per task.
     """
-    rows = df.limit(max_rows + 1).count()
+    probe = df if bound is None else bound
+    rows = probe.limit(max_rows + 1).count()
     return F.broadcast(df) if rows <= max_rows else df
 
 
+def small_table(df: DataFrame, max_rows: int = DIMENSION_MAX_ROWS) -> DataFrame:
+    """Materialise a per-group result once, then broadcast it when small.
+
+    Per-group summaries (quantiles, whiskers, bin layouts) are joined back to
+    the rows several times; checkpointing them to the cluster's checkpoint
+    folder computes them once, cuts their lineage, and makes the size check
+    a read of a few small files.
+    """
+    checkpoint_dir(df.sparkSession)
+    saved = df.checkpoint(eager=True)
+    return checked_broadcast(saved, max_rows)
+
+
 def lookup(facts: DataFrame, dimension: DataFrame, on, how: str = "inner",
-           max_rows: int = DIMENSION_MAX_ROWS) -> DataFrame:
+           max_rows: int = DIMENSION_MAX_ROWS, bound: DataFrame | None = None) -> DataFrame:
     """Join facts to a dimension table, broadcasting it when its size allows.
 
-    ``on`` is a column name, a list of names, or a join condition.
+    ``on`` is a column name, a list of names, or a join condition; ``bound``
+    is as in ``checked_broadcast``.
     """
-    return facts.join(checked_broadcast(dimension, max_rows), on=on, how=how)
+    return facts.join(checked_broadcast(dimension, max_rows, bound), on=on, how=how)
 
 
 def lookup_renamed(facts: DataFrame, dimension: DataFrame, fact_key: str, dim_key: str,
-                   how: str = "inner", max_rows: int = DIMENSION_MAX_ROWS) -> DataFrame:
+                   how: str = "inner", max_rows: int = DIMENSION_MAX_ROWS,
+                   bound: DataFrame | None = None) -> DataFrame:
     """Join where the key has different names on the two sides; the dimension's key is dropped."""
     cond: Column = facts[fact_key] == dimension[dim_key]
-    return facts.join(checked_broadcast(dimension, max_rows), cond, how).drop(dimension[dim_key])
+    return facts.join(checked_broadcast(dimension, max_rows, bound), cond, how).drop(dimension[dim_key])

@@ -12,31 +12,45 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rivulet.operators.lookups import checked_broadcast
+from rivulet.operators.lookups import small_table
 from rivulet.session import checkpoint_dir
 
 # monotonically_increasing_id() keeps the partition index above bit 33.
 _PARTITION_SHIFT = 33
 
 
-def ranked(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Rows of ``keys`` and ``value`` (nulls dropped) with ``rank`` 1..n ascending and ``n`` per key.
+def _match(left: DataFrame, right: DataFrame, keys: Sequence[str], prefix: str) -> Column:
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(right[f"{prefix}{k}"])
+        cond = c if cond is None else cond & c
+    return cond
+
+
+def sorted_values(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """``keys`` and ``value`` (nulls dropped) in global (keys, value) order, with partition ids.
 
-    Equal values take consecutive ranks. The sorted rows are checkpointed to
-    the cluster's checkpoint folder before their ids are used twice, so a
-    lost executor cannot recompute them in another order.
+    The sorted rows are checkpointed to the cluster's checkpoint folder before
+    their ids are used, so a lost executor cannot recompute them in another order.
     """
     keys = list(keys)
     if not keys:
-        raise ValueError("ranked needs at least one key column")
+        raise ValueError("exact ranks need at least one key column")
     checkpoint_dir(df.sparkSession)
     base = df.select(*keys, F.col(value).alias("value")).filter(F.col("value").isNotNull())
     ordered = base.orderBy(*keys, "value").withColumn("_rid", F.monotonically_increasing_id())
-    ordered = ordered.withColumn("_part", F.shiftright("_rid", _PARTITION_SHIFT)).checkpoint(eager=True)
+    return ordered.withColumn("_part", F.shiftright("_rid", _PARTITION_SHIFT)).checkpoint(eager=True)
 
+
+def rank_spans(ordered: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per (partition, key): first row id, rows of the key before this partition, and the key's n.
+
+    At most one row per partition and key, so small enough to broadcast.
+    """
+    keys = list(keys)
     spans = ordered.groupBy("_part", *keys).agg(F.count(F.lit(1)).alias("_cnt"), F.min("_rid").alias("_first"))
     before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     spans = spans.select(
@@ -44,23 +58,35 @@ def ranked(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
         F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_offset"),
         F.sum("_cnt").over(Window.partitionBy(*keys)).alias("n"),
     )
-    cond = ordered["_part"] == spans["_s_part"]
-    for k in keys:
-        cond = cond & ordered[k].eqNullSafe(spans[f"_s_{k}"])
-    joined = ordered.join(checked_broadcast(spans), cond)
+    return small_table(spans)
+
+
+def attach_ranks(ordered: DataFrame, spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    cond = (ordered["_part"] == spans["_s_part"]) & _match(ordered, spans, keys, "_s_")
+    joined = ordered.join(spans, cond)
     rank = F.col("_offset") + (F.col("_rid") - F.col("_first")) + F.lit(1)
     return joined.select(*keys, "value", rank.alias("rank"), "n")
 
 
-def quantiles_from_ranks(ranks: DataFrame, keys: Sequence[str], probs: Mapping[str, float]) -> DataFrame:
-    """Linearly interpolated quantiles per key, at 0-based position ``p * (n - 1)``.
+def ranked(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Rows of ``keys`` and ``value`` (nulls dropped) with ``rank`` 1..n ascending and ``n`` per key.
+
+    Equal values take consecutive ranks.
+    """
+    ordered = sorted_values(df, keys, value)
+    return attach_ranks(ordered, rank_spans(ordered, keys), keys)
+
+
+def quantiles_of_sorted(ordered: DataFrame, keys: Sequence[str], probs: Mapping[str, float]) -> DataFrame:
+    """``n`` and linearly interpolated quantiles per key, at 0-based position ``p * (n - 1)``.
 
     Only the two neighbouring order statistics of each probability are picked
     out of the ranked rows, through a join with a table of at most
     ``2 * len(probs)`` target ranks per key.
     """
     keys = list(keys)
-    counts = ranks.select(*keys, "n").distinct()
+    spans = rank_spans(ordered, keys)
+    counts = spans.select(*[F.col(f"_s_{k}").alias(k) for k in keys], "n").distinct()
     targets = []
     for name, p in probs.items():
         pos = F.lit(float(p)) * (F.col("n") - 1)
@@ -68,16 +94,14 @@ def quantiles_from_ranks(ranks: DataFrame, keys: Sequence[str], probs: Mapping[s
         targets.append(F.struct(F.lit(name).alias("q"), (lo + 1).cast("long").alias("lo_rank"),
                                 F.least(lo + 2, F.col("n")).cast("long").alias("hi_rank"),
                                 (pos - lo).alias("frac")))
-    wanted = counts.select(*keys, "n", F.inline(F.array(*targets)))
-    picks = wanted.select(*keys, "q", "frac", F.explode(F.array(
-        F.struct(F.lit("lo").alias("role"), F.col("lo_rank").alias("rank")),
-        F.struct(F.lit("hi").alias("role"), F.col("hi_rank").alias("rank")))).alias("t"))
-    picks = picks.select(*[F.col(k).alias(f"_t_{k}") for k in keys], "q", "frac",
-                         F.col("t.role").alias("role"), F.col("t.rank").alias("_t_rank"))
-    cond = ranks["rank"] == picks["_t_rank"]
-    for k in keys:
-        cond = cond & ranks[k].eqNullSafe(picks[f"_t_{k}"])
-    hits = ranks.join(checked_broadcast(picks), cond).select(*keys, "q", "frac", "role", "value")
+    wanted = counts.select(*keys, F.inline(F.array(*targets)))
+    picks = wanted.select(*[F.col(k).alias(f"_t_{k}") for k in keys], "q", "frac", F.inline(F.array(
+        F.struct(F.lit("lo").alias("role"), F.col("lo_rank").alias("_t_rank")),
+        F.struct(F.lit("hi").alias("role"), F.col("hi_rank").alias("_t_rank")))))
+    picks = small_table(picks)
+    ranks = attach_ranks(ordered, spans, keys)
+    cond = (ranks["rank"] == picks["_t_rank"]) & _match(ranks, picks, keys, "_t_")
+    hits = ranks.join(picks, cond).select(*keys, "q", "frac", "role", "value")
     per_q = hits.groupBy(*keys, "q").agg(
         F.max(F.when(F.col("role") == "lo", F.col("value"))).alias("lo_v"),
         F.max(F.when(F.col("role") == "hi", F.col("value"))).alias("hi_v"),
@@ -85,19 +109,11 @@ def quantiles_from_ranks(ranks: DataFrame, keys: Sequence[str], probs: Mapping[s
     per_q = per_q.withColumn("qv", F.col("lo_v") + (F.col("hi_v") - F.col("lo_v")) * F.col("frac"))
     wide = per_q.groupBy(*keys).agg(*[F.max(F.when(F.col("q") == name, F.col("qv"))).alias(name)
                                       for name in probs])
-    return _join_keys(counts, wide, keys)
-
-
-def _join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
-                           *[c for c in right.columns if c not in keys])
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(renamed[f"_r_{k}"])
-        cond = c if cond is None else cond & c
-    return left.join(renamed, cond, "left").drop(*[f"_r_{k}" for k in keys])
+    wide = wide.select(*[F.col(k).alias(f"_w_{k}") for k in keys], *probs)
+    out = counts.join(wide, _match(counts, wide, keys, "_w_"), "left")
+    return out.select(*keys, "n", *probs)
 
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Mapping[str, float]) -> DataFrame:
     """``n`` and the named exact quantiles of ``value`` per key (nulls ignored)."""
-    return quantiles_from_ranks(ranked(df, keys, value), keys, probs)
+    return quantiles_of_sorted(sorted_values(df, keys, value), keys, probs)

@@ -18,7 +18,7 @@ from rivulet.functions.numbers import fill_unit
 from rivulet.functions.stats import adjusted_skewness, round_half_even
 from rivulet.operators.aggregates import keep_stable, monthly_stats
 from rivulet.operators.distribution import boxcox_fit, boxcox_value
-from rivulet.operators.lookups import checked_broadcast, lookup
+from rivulet.operators.lookups import lookup, small_table
 from rivulet.operators.ranks import exact_quantiles
 from rivulet.schemas import CANONICAL_COLUMNS, MONTHLY_KEYS
 from rivulet.session import checkpoint_dir
@@ -33,14 +33,14 @@ def _limits(limits: DataFrame) -> DataFrame:
 def trim_to_limits(obs: DataFrame, limits: DataFrame) -> DataFrame:
     """Drop readings above their parameter's upper limit; values equal to it and unlimited codes stay."""
     filled = obs.withColumn("unit", fill_unit("unit"))
-    joined = lookup(filled, _limits(limits), "param_code", how="left")
+    joined = lookup(filled, _limits(limits), "param_code", how="left", bound=limits)
     keep = ~F.coalesce(F.col("value") > F.col("upper_limit"), F.lit(False))
     return joined.filter(keep).select(*CANONICAL_COLUMNS)
 
 
 def trim_impact(obs: DataFrame, limits: DataFrame) -> DataFrame:
     """Readings per parameter before and after trimming, with the limit used."""
-    joined = lookup(obs, _limits(limits), "param_code", how="left")
+    joined = lookup(obs, _limits(limits), "param_code", how="left", bound=limits)
     removed = F.coalesce(F.col("value") > F.col("upper_limit"), F.lit(False))
     counts = joined.groupBy("param_code").agg(
         F.count(F.lit(1)).alias("rows_before"),
@@ -91,10 +91,10 @@ def normalize(trimmed: DataFrame, max_cv: float = 0.5) -> DataFrame:
     groups = stable_groups(trimmed, max_cv).checkpoint(eager=True)
     skew = groups.groupBy("param_code").agg(adjusted_skewness("mean").alias("skew"))
     lambdas = boxcox_fit(groups, "param_code", "mean").select("param_code", "lambda")
-    per_param = checked_broadcast(skew.join(lambdas, "param_code", "left"))
+    per_param = small_table(skew.join(lambdas, "param_code", "left"))
     transformed = groups.join(per_param, "param_code").withColumn("pt_value", boxcox_value("mean", "lambda"))
     pt_skew = transformed.groupBy("param_code").agg(adjusted_skewness("pt_value").alias("pt_skew"))
-    return transformed.join(checked_broadcast(pt_skew), "param_code").select(*NORMALIZED_COLUMNS)
+    return transformed.join(small_table(pt_skew), "param_code").select(*NORMALIZED_COLUMNS)
 
 
 def boxcox_lambdas(normalized: DataFrame) -> DataFrame:

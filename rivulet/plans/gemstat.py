@@ -65,8 +65,8 @@ def prepare_lenient(stations: DataFrame, parameters: DataFrame, samples: DataFra
     after projection all stay, since de-duplication only sees raw rows.
     """
     readings = drop_missing(_sample_rows(samples), "value")
-    joined = lookup(readings, river_stations(stations), "gems_station_number")
-    joined = lookup(joined, _parameter_rows(parameters), "parameter_code")
+    joined = lookup(readings, river_stations(stations), "gems_station_number", bound=stations)
+    joined = lookup(joined, _parameter_rows(parameters), "parameter_code", bound=parameters)
     return to_canonical(joined, _CANONICAL_MAP, ORIGIN_GEMSTAT)
 
 
@@ -81,9 +81,9 @@ def prepare_strict(stations: DataFrame, parameters: DataFrame, samples: DataFram
                .filter(F.col("parameter_code").isNotNull()).distinct())
     readings = _sample_rows(samples).filter(
         ~is_missing("value") & (F.col("value") > 0) & F.col("value_flags").isNull())
-    readings = readings.join(checked_broadcast(allowed), "parameter_code", "left_semi")
-    joined = lookup(readings, station_rows, "gems_station_number")
-    joined = lookup(joined, _parameter_rows(parameters), "parameter_code")
+    readings = readings.join(checked_broadcast(allowed, bound=allowlist), "parameter_code", "left_semi")
+    joined = lookup(readings, station_rows, "gems_station_number", bound=stations)
+    joined = lookup(joined, _parameter_rows(parameters), "parameter_code", bound=parameters)
     return to_canonical(joined, _CANONICAL_MAP, ORIGIN_GEMSTAT)
 
 
@@ -92,7 +92,7 @@ def unit_catalog_lenient(readings: DataFrame, parameters: DataFrame) -> DataFram
     units = readings.filter(F.col("param_code").isNotNull()).groupBy("param_code").agg(
         sorted_distinct("unit").alias("units"))
     names = _parameter_rows(parameters).distinct().withColumnRenamed("parameter_code", "param_code")
-    joined = lookup(units, names, "param_code")
+    joined = lookup(units, names, "param_code", bound=parameters)
     return joined.select("param_code", "units", F.col("parameter_long_name").alias("param_desc"))
 
 

@@ -38,9 +38,9 @@ def prepare(locations: DataFrame, parameters: DataFrame, hydrochem: DataFrame,
     readings = long_readings(hydrochem).filter(F.col("remark").isNull() & F.col("obs_value").isNotNull())
     readings = readings.select("stat_id", timestamp_day("result_datetime", formats).alias("date"),
                                "obs_param", "obs_value")
-    joined = lookup(readings, point_stations(locations), "stat_id")
+    joined = lookup(readings, point_stations(locations), "stat_id", bound=locations)
     params = parameters.select("parameter_name", "description", "unit")
-    joined = lookup_renamed(joined, params, "obs_param", "parameter_name")
+    joined = lookup_renamed(joined, params, "obs_param", "parameter_name", bound=parameters)
     return to_canonical(joined, {
         "lat": "lat",
         "lon": "lon",
@@ -58,7 +58,8 @@ def unit_catalog(readings: DataFrame, parameters: DataFrame) -> DataFrame:
     units = readings.filter(F.col("param_code").isNotNull()).groupBy("param_code").agg(
         sorted_distinct("unit").alias("units"))
     desc = parameters.select(F.col("parameter_name").alias("param_code"), "description")
-    return lookup(units, desc, "param_code", how="left").select("param_code", "units", "description")
+    return lookup(units, desc, "param_code", how="left", bound=parameters).select(
+        "param_code", "units", "description")
 
 
 def value_parse_audit(hydrochem: DataFrame) -> DataFrame:

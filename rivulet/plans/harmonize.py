@@ -40,7 +40,7 @@ def _rules(rules: DataFrame) -> DataFrame:
 
 def with_rules(obs: DataFrame, rules: DataFrame, how: str = "inner") -> DataFrame:
     """Attach each reading's conversion rule; with ``how='left'`` unmapped readings keep null rule columns."""
-    return lookup(obs, _rules(rules), RULE_KEYS, how=how)
+    return lookup(obs, _rules(rules), RULE_KEYS, how=how, bound=rules)
 
 
 def converted_value() -> Column:
@@ -109,7 +109,7 @@ def unit_check(harmonized: DataFrame) -> DataFrame:
 
 def unmapped_codes(union: DataFrame, rules: DataFrame) -> DataFrame:
     """Source codes with no conversion rule, with readings and distinct stations."""
-    keys = checked_broadcast(_rules(rules).select(*RULE_KEYS).distinct())
+    keys = checked_broadcast(_rules(rules).select(*RULE_KEYS).distinct(), bound=rules)
     missing = union.join(keys, RULE_KEYS, "left_anti")
     return missing.groupBy("origin", "param_code").agg(
         F.count(F.lit(1)).alias("readings"),

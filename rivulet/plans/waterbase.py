@@ -63,9 +63,9 @@ def prepare(sites: DataFrame, properties: DataFrame, measurements: DataFrame,
     rows = drop_missing(rows, "result_observed_value").select(
         "monitoring_site_identifier", "observed_property_determinand_code",
         "phenomenon_time_sampling_date", "result_observed_value", "result_uom")
-    joined = lookup(rows, surface_sites(sites), "monitoring_site_identifier")
+    joined = lookup(rows, surface_sites(sites), "monitoring_site_identifier", bound=sites)
     labels = properties.select("notation", "label")
-    joined = lookup_renamed(joined, labels, "observed_property_determinand_code", "notation")
+    joined = lookup_renamed(joined, labels, "observed_property_determinand_code", "notation", bound=properties)
     return to_canonical(joined, _CANONICAL_MAP, ORIGIN_WATERBASE)
 
 
@@ -105,7 +105,7 @@ def unit_catalog(readings: DataFrame, properties: DataFrame) -> DataFrame:
     units = readings.filter(F.col("param_code").isNotNull()).groupBy("param_code").agg(
         sorted_distinct("unit").alias("units"))
     labels = properties.select(F.col("notation").alias("param_code"), "label")
-    return lookup(units, labels, "param_code", how="left").select("param_code", "units", "label")
+    return lookup(units, labels, "param_code", how="left", bound=properties).select("param_code", "units", "label")
 
 
 def quality_counts(measurements: DataFrame) -> DataFrame:
