@@ -20,16 +20,17 @@ from rivulet.schemas import ORIGIN_GEMSTAT
 
 RIVER_STATION = "River station"
 
-_CANONICAL_MAP = {
-    "lat": "latitude",
-    "lon": "longitude",
-    "date": iso_day("sample_date"),
-    "station_id": "gems_station_number",
-    "param_code": "parameter_code",
-    "param_desc": "parameter_long_name",
-    "value": "value",
-    "unit": "unit",
-}
+def _canonical_map() -> dict:
+    return {
+        "lat": "latitude",
+        "lon": "longitude",
+        "date": iso_day("sample_date"),
+        "station_id": "gems_station_number",
+        "param_code": "parameter_code",
+        "param_desc": "parameter_long_name",
+        "value": "value",
+        "unit": "unit",
+    }
 
 
 def station_sheet(stations: DataFrame) -> DataFrame:
@@ -67,7 +68,7 @@ def prepare_lenient(stations: DataFrame, parameters: DataFrame, samples: DataFra
     readings = drop_missing(_sample_rows(samples), "value")
     joined = lookup(readings, river_stations(stations), "gems_station_number", bound=stations)
     joined = lookup(joined, _parameter_rows(parameters), "parameter_code", bound=parameters)
-    return to_canonical(joined, _CANONICAL_MAP, ORIGIN_GEMSTAT)
+    return to_canonical(joined, _canonical_map(), ORIGIN_GEMSTAT)
 
 
 def prepare_strict(stations: DataFrame, parameters: DataFrame, samples: DataFrame,
@@ -84,7 +85,7 @@ def prepare_strict(stations: DataFrame, parameters: DataFrame, samples: DataFram
     readings = readings.join(checked_broadcast(allowed, bound=allowlist), "parameter_code", "left_semi")
     joined = lookup(readings, station_rows, "gems_station_number", bound=stations)
     joined = lookup(joined, _parameter_rows(parameters), "parameter_code", bound=parameters)
-    return to_canonical(joined, _CANONICAL_MAP, ORIGIN_GEMSTAT)
+    return to_canonical(joined, _canonical_map(), ORIGIN_GEMSTAT)
 
 
 def unit_catalog_lenient(readings: DataFrame, parameters: DataFrame) -> DataFrame:

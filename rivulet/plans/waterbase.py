@@ -30,16 +30,17 @@ RIVER_CATEGORY = "RW"
 SURFACE_SCHEME = "Surface"
 VERSION_COLUMN = "metadata_begin_life_span_version"
 
-_CANONICAL_MAP = {
-    "lat": "lat",
-    "lon": "lon",
-    "date": iso_day("phenomenon_time_sampling_date"),
-    "station_id": "monitoring_site_identifier",
-    "param_code": "observed_property_determinand_code",
-    "param_desc": "label",
-    "value": "result_observed_value",
-    "unit": "result_uom",
-}
+def _canonical_map() -> dict:
+    return {
+        "lat": "lat",
+        "lon": "lon",
+        "date": iso_day("phenomenon_time_sampling_date"),
+        "station_id": "monitoring_site_identifier",
+        "param_code": "observed_property_determinand_code",
+        "param_desc": "label",
+        "value": "result_observed_value",
+        "unit": "result_uom",
+    }
 
 
 def site_stages(sites: DataFrame) -> list[tuple[str, DataFrame]]:
@@ -66,7 +67,7 @@ def prepare(sites: DataFrame, properties: DataFrame, measurements: DataFrame,
     joined = lookup(rows, surface_sites(sites), "monitoring_site_identifier", bound=sites)
     labels = properties.select("notation", "label")
     joined = lookup_renamed(joined, labels, "observed_property_determinand_code", "notation", bound=properties)
-    return to_canonical(joined, _CANONICAL_MAP, ORIGIN_WATERBASE)
+    return to_canonical(joined, _canonical_map(), ORIGIN_WATERBASE)
 
 
 def version_order(df: DataFrame) -> F.Column:
