@@ -30,18 +30,20 @@ def build_session(master: str | None = None, app_name: str = "rivulet",
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder for checkpoints, as the cluster configures it.
+    """The shared folder for checkpoints and written intermediate tables.
 
-    Reads ``spark.checkpoint.dir`` (or the directory already set on the
-    context). The library never invents a machine-local folder: a job that
-    needs to cut lineage fails clearly when none is configured.
+    Reads ``spark.checkpoint.dir`` as the cluster configures it, and makes sure
+    the context checkpoints there. When only the context has a directory (set
+    with ``setCheckpointDir``), that one is used. The library never invents a
+    machine-local folder: a job that needs to cut lineage fails clearly when
+    none is configured.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
-    if not configured:
-        raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for checkpoints")
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+    current = sc.getCheckpointDir()
+    if not current:
+        if not configured:
+            raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for checkpoints")
+        sc.setCheckpointDir(configured)
+        current = sc.getCheckpointDir()
+    return configured or current
