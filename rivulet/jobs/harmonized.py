@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rivulet.jobs import sources
-from rivulet.operators.aggregates import keep_stable
+from rivulet.operators.aggregates import keep_stable, preview
 from rivulet.plans import harmonize as hz
 from rivulet.sources.tables import RiverTables
 
@@ -46,9 +46,8 @@ def stable_monthly_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The first rows of the monthly table in key order (a top-n report)."""
-    monthly = monthly_climatology(spark, data_dir)
     keys = ["lat", "lon", "station_id", "param_code", "param_desc", "unit", "origin", "month"]
-    return monthly.orderBy(*keys).limit(n)
+    return preview(monthly_climatology(spark, data_dir), keys, n)
 
 
 def harmonized_unit_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,3 +79,8 @@ def union_sources(frames: Iterable[DataFrame]) -> DataFrame:
     for other in frames[1:]:
         result = result.unionByName(other, allowMissingColumns=True)
     return result
+
+
+def union_distinct(frames: Iterable[DataFrame]) -> DataFrame:
+    """Union by name across files, then one whole-row de-duplication."""
+    return union_sources(frames).distinct()

@@ -121,17 +121,21 @@ def scan_workbooks(spark: SparkSession, folder: str, pattern: str = "*.zip") ->
 
 
 def sheet_table(rows: DataFrame, columns: Mapping[str, tuple[str, T.DataType]], sheet: str | None = None,
-                other_than: tuple[str, ...] = ()) -> DataFrame:
+                other_than: tuple[str, ...] = (), from_position: int | None = None) -> DataFrame:
     """Typed table of one sheet role.
 
     ``columns`` maps output names to (header text, type). ``sheet`` selects
-    sheets by name; ``other_than`` selects every sheet not named there (the
-    observation sheets). Text that does not cast becomes null.
+    sheets by name; ``other_than`` selects every sheet not named there;
+    ``from_position`` selects sheets at that 0-based position or later (the
+    observation sheets follow the three metadata sheets). Text that does not
+    cast becomes null.
     """
     if sheet is not None:
         rows = rows.filter(F.col("sheet") == sheet)
     elif other_than:
         rows = rows.filter(~F.col("sheet").isin(list(other_than)))
+    if from_position is not None:
+        rows = rows.filter(F.col("sheet_index") >= from_position)
     cells = F.from_json(F.col("cells"), T.MapType(T.StringType(), T.StringType()))
     mapped = rows.select("workbook", cells.alias("_cells"))
     out = [F.col("_cells")[header].try_cast(dtype).alias(name) for name, (header, dtype) in columns.items()]

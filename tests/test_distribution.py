@@ -120,3 +120,28 @@ def test_boxcox_rejects_non_positive_values(spark):
     df = _frame(spark, {"a": [("x", 1.0), ("x", 0.0), ("x", 2.0)]})
     with pytest.raises(ValueError):
         boxcox_fit(df, "k", "v")
+
+
+def test_approximate_quantiles_and_station_counts_stay_within_bounds(spark, test_data_root):
+    from pyspark.sql import functions as F
+
+    from rivulet.jobs import harmonized
+    from rivulet.plans import distributions as dist
+    from rivulet.plans import harmonize
+
+    obs = harmonized.harmonize_observations(spark, f"{test_data_root}/odd").checkpoint()
+    values = {}
+    for r in obs.select("param_code", "value").collect():
+        values.setdefault(r.param_code, []).append(r.value)
+    for r in dist.approx_quantiles(obs).collect():
+        ordered = sorted(values[r.param_code])
+        n = len(ordered)
+        assert r.n == n and r.q25 <= r.q50 <= r.q75 <= r.q99
+        for p, q in ((0.25, r.q25), (0.5, r.q50), (0.75, r.q75), (0.99, r.q99)):
+            positions = [i + 1 for i, v in enumerate(ordered) if v == q]
+            assert positions, "the estimate is one of the values"
+            assert min(abs(i - p * n) for i in positions) <= max(0.01 * n, 1)
+    exact = {(r.origin, r.param_code): r.s for r in
+             obs.groupBy("origin", "param_code").agg(F.count_distinct("station_id").alias("s")).collect()}
+    for r in harmonize.approx_station_counts(obs).collect():
+        assert abs(r.stations - exact[(r.origin, r.param_code)]) <= 0.05 * exact[(r.origin, r.param_code)]
