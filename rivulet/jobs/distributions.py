@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from rivulet.jobs import harmonized
 from rivulet.operators.distribution import box_outliers, box_summary, histogram, qq_line, qq_points
 from rivulet.plans import distributions as dist
-from rivulet.sources.tables import RiverTables
+from rivulet.sources.tables import river_tables
 
 BOX_KEYS = ["param_code", "origin"]
 
 
 def trim_to_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Harmonised readings trimmed to each parameter's upper limit."""
-    obs = harmonized.harmonize_observations(spark, data_dir)
-    return dist.trim_to_limits(obs, RiverTables(spark, data_dir).trim_limits)
+    t = river_tables(spark, data_dir)
+    return dist.trim_to_limits(harmonized.harmonize_observations(spark, data_dir), t.trim_limits)
 
 
 def normalize_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,8 +29,8 @@ def _transformed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trim_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    obs = harmonized.harmonize_observations(spark, data_dir)
-    return dist.trim_impact(obs, RiverTables(spark, data_dir).trim_limits)
+    t = river_tables(spark, data_dir)
+    return dist.trim_impact(harmonized.harmonize_observations(spark, data_dir), t.trim_limits)
 
 
 def raw_value_skew(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from rivulet.jobs import sources
 from rivulet.operators.aggregates import keep_stable, preview
 from rivulet.plans import harmonize as hz
-from rivulet.sources.tables import RiverTables
+from rivulet.sources.tables import river_tables
 
 
 def source_union(spark: SparkSession, data_dir: str, strict: bool = False,
                  current_waterbase: bool = False) -> DataFrame:
     """Bag union of the three source jobs' canonical readings."""
+    t = river_tables(spark, data_dir)  # held so the source jobs share the opened tables
     gems = (sources.gemstat_extract_strict if strict else sources.gemstat_prepare_lenient)(spark, data_dir)
     wb = (sources.waterbase_prepare_current if current_waterbase else sources.waterbase_prepare)(spark, data_dir)
     return hz.combine_sources([gems, wb, sources.glorich_prepare(spark, data_dir)])
@@ -20,7 +21,8 @@ def source_union(spark: SparkSession, data_dir: str, strict: bool = False,
 
 def harmonize_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sources' positive, dated readings in the common vocabulary and units."""
-    return hz.harmonize(source_union(spark, data_dir), RiverTables(spark, data_dir).param_rules)
+    t = river_tables(spark, data_dir)
+    return hz.harmonize(source_union(spark, data_dir), t.param_rules)
 
 
 def monthly_climatology(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,13 +32,13 @@ def monthly_climatology(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_climatology_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly statistics fed by the strict GEMS-style extraction."""
-    rules = RiverTables(spark, data_dir).param_rules
+    rules = river_tables(spark, data_dir).param_rules
     return hz.monthly_climatology(hz.harmonize(source_union(spark, data_dir, strict=True), rules))
 
 
 def monthly_climatology_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly statistics with only the latest version of each Waterbase-style record."""
-    rules = RiverTables(spark, data_dir).param_rules
+    rules = river_tables(spark, data_dir).param_rules
     return hz.monthly_climatology(hz.harmonize(source_union(spark, data_dir, current_waterbase=True), rules))
 
 
@@ -55,23 +57,28 @@ def harmonized_unit_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def harmonize_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hz.rejects(source_union(spark, data_dir), RiverTables(spark, data_dir).param_rules)
+    t = river_tables(spark, data_dir)
+    return hz.rejects(source_union(spark, data_dir), t.param_rules)
 
 
 def harmonize_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hz.stage_counts(source_union(spark, data_dir), RiverTables(spark, data_dir).param_rules)
+    t = river_tables(spark, data_dir)
+    return hz.stage_counts(source_union(spark, data_dir), t.param_rules)
 
 
 def unmapped_source_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hz.unmapped_codes(source_union(spark, data_dir), RiverTables(spark, data_dir).param_rules)
+    t = river_tables(spark, data_dir)
+    return hz.unmapped_codes(source_union(spark, data_dir), t.param_rules)
 
 
 def unit_conversion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hz.conversion_audit(source_union(spark, data_dir), RiverTables(spark, data_dir).param_rules)
+    t = river_tables(spark, data_dir)
+    return hz.conversion_audit(source_union(spark, data_dir), t.param_rules)
 
 
 def negative_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hz.negative_counts(source_union(spark, data_dir), RiverTables(spark, data_dir).param_rules)
+    t = river_tables(spark, data_dir)
+    return hz.negative_counts(source_union(spark, data_dir), t.param_rules)
 
 
 def origin_parameter_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,6 +95,7 @@ def harmonized_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct station ids in each stage's output, one row per stage."""
+    t = river_tables(spark, data_dir)  # held so the stages share the opened tables
     harmonized = harmonize_observations(spark, data_dir)
     parts = [
         hz.distinct_stations(sources.gemstat_prepare_lenient(spark, data_dir), "gemstat"),

@@ -8,52 +8,52 @@ from pyspark.sql import functions as F
 from rivulet.functions.dates import is_valid_date, lenient_day
 from rivulet.operators.cleaning import dedupe_rows
 from rivulet.plans import gemstat, glorich, waterbase
-from rivulet.sources.tables import RiverTables
+from rivulet.sources.tables import RiverTables, river_tables
 
 
 def gemstat_prepare_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Canonical readings of GEMS-style river stations, flags and non-positive values kept."""
-    t = RiverTables(spark, data_dir)
+    t = river_tables(spark, data_dir)
     return gemstat.prepare_lenient(t.gems_stations, t.gems_parameters, t.gems_samples)
 
 
 def gemstat_extract_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strict GEMS-style extraction: located, allow-listed, positive, unflagged readings."""
-    t = RiverTables(spark, data_dir)
+    t = river_tables(spark, data_dir)
     return gemstat.prepare_strict(t.gems_stations, t.gems_parameters, t.gems_samples, t.extract_allowlist)
 
 
 def waterbase_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Canonical Waterbase-style river readings from located surface-water sites."""
-    t = RiverTables(spark, data_dir)
+    t = river_tables(spark, data_dir)
     return waterbase.prepare(t.wb_sites, t.wb_properties, t.wb_measurements)
 
 
 def waterbase_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest version of every Waterbase-style measurement record."""
-    return waterbase.latest_versions(RiverTables(spark, data_dir).wb_measurements)
+    return waterbase.latest_versions(river_tables(spark, data_dir).wb_measurements)
 
 
 def waterbase_prepare_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Waterbase-style canonical readings from the latest version of each record only."""
-    t = RiverTables(spark, data_dir)
+    t = river_tables(spark, data_dir)
     latest = waterbase.latest_versions(t.wb_measurements)
     return waterbase.prepare(t.wb_sites, t.wb_properties, latest, dedupe_measurements=False)
 
 
 def glorich_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Canonical GLORICH-style long readings without remarks."""
-    t = RiverTables(spark, data_dir)
+    t = river_tables(spark, data_dir)
     return glorich.prepare(t.glorich_locations, t.glorich_parameters, t.glorich_hydrochem)
 
 
 def glorich_long_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide sample table unpivoted to one row per sample and parameter, unfiltered."""
-    return glorich.long_readings(RiverTables(spark, data_dir).glorich_hydrochem)
+    return glorich.long_readings(river_tables(spark, data_dir).glorich_hydrochem)
 
 
 def gemstat_unit_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = RiverTables(spark, data_dir)
+    t = river_tables(spark, data_dir)
     return gemstat.unit_catalog_lenient(gemstat_prepare_lenient(spark, data_dir), t.gems_parameters)
 
 
@@ -62,33 +62,33 @@ def gemstat_strict_unit_catalog(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def waterbase_unit_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = RiverTables(spark, data_dir)
+    t = river_tables(spark, data_dir)
     return waterbase.unit_catalog(waterbase_prepare(spark, data_dir), t.wb_properties)
 
 
 def glorich_unit_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = RiverTables(spark, data_dir)
+    t = river_tables(spark, data_dir)
     return glorich.unit_catalog(glorich_prepare(spark, data_dir), t.glorich_parameters)
 
 
 def gemstat_station_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gemstat.station_sheet(RiverTables(spark, data_dir).gems_stations)
+    return gemstat.station_sheet(river_tables(spark, data_dir).gems_stations)
 
 
 def gemstat_river_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gemstat.river_stations(RiverTables(spark, data_dir).gems_stations)
+    return gemstat.river_stations(river_tables(spark, data_dir).gems_stations)
 
 
 def waterbase_surface_sites(spark: SparkSession, data_dir: str) -> DataFrame:
-    return waterbase.surface_sites(RiverTables(spark, data_dir).wb_sites)
+    return waterbase.surface_sites(river_tables(spark, data_dir).wb_sites)
 
 
 def gemstat_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gemstat.quality_counts(RiverTables(spark, data_dir).gems_samples)
+    return gemstat.quality_counts(river_tables(spark, data_dir).gems_samples)
 
 
 def waterbase_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return waterbase.quality_counts(RiverTables(spark, data_dir).wb_measurements)
+    return waterbase.quality_counts(river_tables(spark, data_dir).wb_measurements)
 
 
 def glorich_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,23 +96,23 @@ def glorich_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def glorich_value_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    return glorich.value_parse_audit(RiverTables(spark, data_dir).glorich_hydrochem)
+    return glorich.value_parse_audit(river_tables(spark, data_dir).glorich_hydrochem)
 
 
 def glorich_sample_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return glorich.sample_days(RiverTables(spark, data_dir).glorich_hydrochem)
+    return glorich.sample_days(river_tables(spark, data_dir).glorich_hydrochem)
 
 
 def distinct_water_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gemstat.water_types(RiverTables(spark, data_dir).gems_stations)
+    return gemstat.water_types(river_tables(spark, data_dir).gems_stations)
 
 
 def distinct_site_schemes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return waterbase.site_schemes(RiverTables(spark, data_dir).wb_sites)
+    return waterbase.site_schemes(river_tables(spark, data_dir).wb_sites)
 
 
 def waterbase_site_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return waterbase.site_stage_counts(RiverTables(spark, data_dir).wb_sites)
+    return waterbase.site_stage_counts(river_tables(spark, data_dir).wb_sites)
 
 
 def _sampling_dates(t: RiverTables) -> DataFrame:
@@ -125,13 +125,13 @@ def _sampling_dates(t: RiverTables) -> DataFrame:
 
 def date_validity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid and invalid sampling-date texts per source under the lenient date check."""
-    dates = _sampling_dates(RiverTables(spark, data_dir))
+    dates = _sampling_dates(river_tables(spark, data_dir))
     return dates.groupBy("source", is_valid_date("text").alias("valid")).agg(F.count(F.lit(1)).alias("n_rows"))
 
 
 def date_text_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct sampling-date text, whether the lenient check accepts it, and its day."""
-    t = RiverTables(spark, data_dir)
+    t = river_tables(spark, data_dir)
     texts = (t.gems_samples.select(F.col("sample_date").alias("text"))
              .unionByName(t.wb_measurements.select(F.col("phenomenon_time_sampling_date").alias("text")))
              .filter(F.col("text").isNotNull()).distinct())

@@ -8,7 +8,7 @@ from rivulet.jobs import sources
 from rivulet.jobs.pipeline import input_fingerprint
 from rivulet.plans import harmonize, waterbase
 from rivulet.session import checkpoint_dir
-from rivulet.sources.tables import RiverTables, read_table, table_path
+from rivulet.sources.tables import read_table, river_tables, table_path
 from rivulet.streaming.waterbase import current_versions, ingest_versions, latest_written
 
 
@@ -25,7 +25,7 @@ def waterbase_stream_ingest(spark: SparkSession, data_dir: str, source_path: str
     checkpoint and versions log and defaults to a folder under the cluster's
     checkpoint folder, so running again resumes instead of starting over.
     """
-    t = RiverTables(spark, data_dir)
+    t = river_tables(spark, data_dir)
     source = source_path or table_path(data_dir, "wb_measurements")
     state = state_dir or _state_dir(spark, data_dir, "waterbase_ingest")
     schema = read_table(spark, data_dir, "wb_measurements").schema
@@ -42,7 +42,7 @@ def monthly_climatology_stream(spark: SparkSession, data_dir: str, source_path:
     GEMS-style and GLORICH-style readings (prepared once per run) and the
     latest Waterbase-style versions; the newest written table is returned.
     """
-    t = RiverTables(spark, data_dir)
+    t = river_tables(spark, data_dir)
     source = source_path or table_path(data_dir, "wb_measurements")
     state = (state_dir or _state_dir(spark, data_dir, "monthly")).rstrip("/")
     schema = read_table(spark, data_dir, "wb_measurements").schema

@@ -10,6 +10,8 @@ partitions it splits.
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,16 @@ from rivulet.session import checkpoint_dir
 DIMENSION_MAX_ROWS = 1_000_000
 
 
+# Row counts of bound tables already checked, per DataFrame object: a job that
+# looks up several dimensions derived from one raw table counts it once.
+_BOUND_ROWS: "weakref.WeakKeyDictionary[DataFrame, tuple[int, int]]" = weakref.WeakKeyDictionary()
+
+
+def _rows_at_most(df: DataFrame, max_rows: int) -> int:
+    rows = df.limit(max_rows + 1).count()
+    return rows
+
+
 def checked_broadcast(df: DataFrame, max_rows: int = DIMENSION_MAX_ROWS,
                       bound: DataFrame | None = None) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
@@ -30,8 +42,14 @@ def checked_broadcast(df: DataFrame, max_rows: int = DIMENSION_MAX_ROWS,
     a raw parquet table reads only file footers, which is cheaper than
     evaluating ``df``. The count reads at most ``max_rows + 1`` rows per task.
     """
-    probe = df if bound is None else bound
-    rows = probe.limit(max_rows + 1).count()
+    if bound is None:
+        rows = _rows_at_most(df, max_rows)
+    else:
+        known = _BOUND_ROWS.get(bound)
+        if known is None or known[0] != max_rows:
+            known = (max_rows, _rows_at_most(bound, max_rows))
+            _BOUND_ROWS[bound] = known
+        rows = known[1]
     return F.broadcast(df) if rows <= max_rows else df
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Raw publisher tables and rule tables the jobs read.
@@ -23,13 +25,39 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 class RiverTables:
-    """Lazy access to the raw tables of one folder: ``RiverTables(spark, path).gems_samples``."""
+    """The raw tables of one folder: ``RiverTables(spark, path).gems_samples``.
+
+    Each table is opened (files listed, schema read) once per instance, so a
+    job that uses a table in several places plans one scan relation for it.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        self._opened: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in RAW_TABLES:
             raise AttributeError(name)
-        return read_table(self.spark, self.data_dir, name)
+        opened = self.__dict__.setdefault("_opened", {})
+        if name not in opened:
+            opened[name] = read_table(self.spark, self.data_dir, name)
+        return opened[name]
+
+
+_OPEN: "weakref.WeakValueDictionary[tuple[int, str], RiverTables]" = weakref.WeakValueDictionary()
+
+
+def river_tables(spark: SparkSession, data_dir: str) -> RiverTables:
+    """The tables of ``data_dir`` as opened by the job currently holding them, or a new set.
+
+    A job keeps its ``RiverTables`` referenced while it builds its plan, so
+    nested jobs share the opened tables; once it returns, nothing is kept and
+    the next job sees the folder afresh.
+    """
+    key = (id(spark), data_dir)
+    tables = _OPEN.get(key)
+    if tables is None:
+        tables = RiverTables(spark, data_dir)
+        _OPEN[key] = tables
+    return tables
