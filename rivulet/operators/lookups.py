@@ -11,6 +11,7 @@ partitions it splits.
 from __future__ import annotations
 
 import weakref
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,12 +26,43 @@ DIMENSION_MAX_ROWS = 1_000_000
 
 # Row counts of bound tables already checked, per DataFrame object: a job that
 # looks up several dimensions derived from one raw table counts it once.
-_BOUND_ROWS: "weakref.WeakKeyDictionary[DataFrame, tuple[int, int]]" = weakref.WeakKeyDictionary()
+_BOUND_ROWS: "weakref.WeakKeyDictionary[DataFrame, int]" = weakref.WeakKeyDictionary()
+# Tables whose counts are gathered together: the first size check against any
+# of them counts the whole set in one Spark job.
+_BOUND_SETS: "weakref.WeakKeyDictionary[DataFrame, list[weakref.ref]]" = weakref.WeakKeyDictionary()
 
 
-def _rows_at_most(df: DataFrame, max_rows: int) -> int:
-    rows = df.limit(max_rows + 1).count()
-    return rows
+def table_rows(frames: Sequence[DataFrame]) -> list[int]:
+    """Row counts of several tables from one Spark job.
+
+    Each table contributes only a constant column, so parquet scans read row
+    counts without decoding values; every task sends one partial count per
+    table to a single small shuffle.
+    """
+    tagged = [df.select(F.lit(i).alias("_table")) for i, df in enumerate(frames)]
+    union = tagged[0]
+    for other in tagged[1:]:
+        union = union.unionAll(other)
+    counts = {r["_table"]: r["count"] for r in union.groupBy("_table").count().collect()}
+    return [counts.get(i, 0) for i in range(len(frames))]
+
+
+def count_together(frames: Sequence[DataFrame]) -> None:
+    """Let the first size check bound by any of ``frames`` count all of them in the same job."""
+    group = [weakref.ref(df) for df in frames]
+    for df in frames:
+        _BOUND_SETS[df] = group
+
+
+def _bound_rows(bound: DataFrame) -> int:
+    if bound not in _BOUND_ROWS:
+        group = [ref() for ref in _BOUND_SETS.get(bound, [])]
+        group = [df for df in group if df is not None and df not in _BOUND_ROWS]
+        if bound not in group:
+            group.append(bound)
+        for df, rows in zip(group, table_rows(group)):
+            _BOUND_ROWS[df] = rows
+    return _BOUND_ROWS[bound]
 
 
 def checked_broadcast(df: DataFrame, max_rows: int = DIMENSION_MAX_ROWS,
@@ -39,17 +71,14 @@ def checked_broadcast(df: DataFrame, max_rows: int = DIMENSION_MAX_ROWS,
 
     ``bound`` is an optional table with at least as many rows as ``df``, such
     as the raw table a dimension was filtered and de-duplicated from; counting
-    a raw parquet table reads only file footers, which is cheaper than
-    evaluating ``df``. The count reads at most ``max_rows + 1`` rows per task.
+    a raw parquet table reads only row counts, which is cheaper than
+    evaluating ``df``, and is done once per table object. Without a bound,
+    ``df`` itself is counted, reading at most ``max_rows + 1`` rows per task.
     """
     if bound is None:
-        rows = _rows_at_most(df, max_rows)
+        rows = df.limit(max_rows + 1).count()
     else:
-        known = _BOUND_ROWS.get(bound)
-        if known is None or known[0] != max_rows:
-            known = (max_rows, _rows_at_most(bound, max_rows))
-            _BOUND_ROWS[bound] = known
-        rows = known[1]
+        rows = _bound_rows(bound)
     return F.broadcast(df) if rows <= max_rows else df
 
 
