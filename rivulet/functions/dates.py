@@ -51,10 +51,10 @@ def _make_day(year: Column, month: Column, day: Column) -> Column:
 def iso_day(text: Column | str) -> Column:
     """Day named by an exact ``yyyy-M-d`` digit text, else null."""
     t = _as_col(text)
-    parts = [F.regexp_extract(t, _ISO_DAY, i) for i in (1, 2, 3)]
-    matched = t.rlike(_ISO_DAY)
-    y, m, d = (F.when(matched, p).try_cast("int") for p in parts)
-    return F.when(matched, _make_day(y, m, d))
+    # One pattern match per text; a matching text splits on its two dashes.
+    parts = F.when(t.rlike(_ISO_DAY), F.split(t, "-"))
+    y, m, d = (F.get(parts, i).try_cast("int") for i in range(3))
+    return _make_day(y, m, d)
 
 
 def lenient_day(text: Column | str) -> Column:

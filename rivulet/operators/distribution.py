@@ -28,8 +28,13 @@ def box_summary(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 
     Whiskers sit at the most extreme values within 1.5 interquartile ranges of
     the box, clamped so they never fall inside the box. The sorted copy made
-    for the quartiles also feeds the whisker and outlier passes, so the input
-    is evaluated once.
+    for the quartiles also feeds the whisker pass, so the input is evaluated
+    once.
+
+    The outliers are counted in the same pass as the whiskers: the lower
+    whisker is the smallest value at or above the lower fence (or q1 when no
+    value lies between fence and q1), so a value is below the whisker exactly
+    when it is below the fence; the same holds above.
     """
     keys = list(keys)
     ordered = sorted_values(df, keys, value)
@@ -37,18 +42,17 @@ def box_summary(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     iqr = F.col("q3") - F.col("q1")
     fences = quart.select(*keys, "q1", "q3", (F.col("q1") - WHISKER_IQR * iqr).alias("_lo_fence"),
                           (F.col("q3") + WHISKER_IQR * iqr).alias("_hi_fence"))
-    rows = ordered.select(*keys, F.col("value").alias("_v"))
-    within = rows.join(fences, keys).groupBy(*keys, "q1", "q3").agg(
-        F.min(F.when(F.col("_v") >= F.col("_lo_fence"), F.col("_v"))).alias("_lo_in"),
-        F.max(F.when(F.col("_v") <= F.col("_hi_fence"), F.col("_v"))).alias("_hi_in"))
-    whiskers = small_table(within.select(
+    v = F.col("_v")
+    within = ordered.select(*keys, F.col("value").alias("_v")).join(fences, keys).groupBy(*keys, "q1", "q3").agg(
+        F.min(F.when(v >= F.col("_lo_fence"), v)).alias("_lo_in"),
+        F.max(F.when(v <= F.col("_hi_fence"), v)).alias("_hi_in"),
+        F.count_if((v < F.col("_lo_fence")) | (v > F.col("_hi_fence"))).alias("outliers"))
+    whiskers = within.select(
         *keys,
         F.least(F.col("_lo_in"), F.col("q1")).alias("lower_whisker"),
-        F.greatest(F.col("_hi_in"), F.col("q3")).alias("upper_whisker")))
-    outliers = rows.join(whiskers, keys).groupBy(*keys).agg(
-        F.count_if((F.col("_v") < F.col("lower_whisker")) | (F.col("_v") > F.col("upper_whisker")))
-        .alias("outliers"))
-    summary = quart.join(whiskers, keys).join(outliers, keys)
+        F.greatest(F.col("_hi_in"), F.col("q3")).alias("upper_whisker"),
+        "outliers")
+    summary = quart.join(whiskers, keys)
     return summary.select(*keys, "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers")
 
 

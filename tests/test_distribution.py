@@ -145,3 +145,34 @@ def test_approximate_quantiles_and_station_counts_stay_within_bounds(spark, test
              obs.groupBy("origin", "param_code").agg(F.count_distinct("station_id").alias("s")).collect()}
     for r in harmonize.approx_station_counts(obs).collect():
         assert abs(r.stations - exact[(r.origin, r.param_code)]) <= 0.05 * exact[(r.origin, r.param_code)]
+
+
+def _box_by_hand(values):
+    """Quartiles, whiskers and outliers of one group computed directly with numpy."""
+    x = np.sort(np.asarray(values, dtype=float))
+    q1, med, q3 = (float(np.quantile(x, p)) for p in (0.25, 0.5, 0.75))
+    lo_fence, hi_fence = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
+    lower = min(float(x[x >= lo_fence].min()), q1)
+    upper = max(float(x[x <= hi_fence].max()), q3)
+    outliers = int(((x < lower) | (x > upper)).sum())
+    return q1, med, q3, lower, upper, outliers
+
+
+def test_box_summary_matches_direct_computation(spark):
+    rng = random.Random(11)
+    groups = {
+        "single": [("a", 5.0)],
+        "ties": [("a", 2.0)] * 6 + [("a", 9.0)],
+        "spread": [("a", rng.lognormvariate(0, 1.5)) for _ in range(300)],
+        "far": [("a", float(v)) for v in range(1, 21)] + [("a", 500.0), ("a", -400.0)],
+        "gap": [("a", 1.0), ("a", 1.0), ("a", 1.0), ("a", 50.0), ("a", 51.0), ("a", 52.0), ("a", 1000.0)],
+    }
+    got = {r.k: r for r in box_summary(_frame(spark, groups, partitions=5), ["k", "o"], "v").collect()}
+    assert set(got) == set(groups)
+    for key, rows in groups.items():
+        expected = _box_by_hand([v for _, v in rows])
+        r = got[key]
+        actual = (r.q1, r.median, r.q3, r.lower_whisker, r.upper_whisker, r.outliers)
+        assert all(math.isclose(a, e, rel_tol=1e-12, abs_tol=1e-12) for a, e in zip(actual[:5], expected[:5])), key
+        assert actual[5] == expected[5], key
+        assert r.n == len(rows)
