@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A plain decimal number: optional minus, digits, optional fraction after a dot.
-_PLAIN_NUMBER = r"^-?[0-9]+(\.[0-9]+)?$"
+# A plain decimal number (optional minus, digits, optional fraction after a
+# dot or a comma), with white space around it.
+_PADDED_DECIMAL = r"^\s*-?[0-9]+([.,][0-9]+)?\s*$"
 
 
 def _as_col(c: Column | str) -> Column:
@@ -25,8 +26,10 @@ def parse_decimal_comma(text: Column | str) -> Column:
     Anything else (``NaN``, ``n.a.``, ``-``, ``1.234,5``, empty) becomes null,
     so junk never fails the job and is visible in the quality counts.
     """
-    t = F.replace(strip_space(text), F.lit(","), F.lit("."))
-    return F.when(t.rlike(_PLAIN_NUMBER), t.try_cast("double"))
+    t = _as_col(text)
+    # One pattern match on the raw text; only texts that match are stripped and read.
+    number = F.replace(strip_space(t), F.lit(","), F.lit(".")).try_cast("double")
+    return F.when(t.rlike(_PADDED_DECIMAL), number)
 
 
 def is_missing(value: Column | str) -> Column:
