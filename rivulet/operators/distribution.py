@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.functions.stats import normal_quantile
-from rivulet.operators.lookups import checked_broadcast, small_table
+from rivulet.operators.lookups import DIMENSION_MAX_ROWS, small_table
 from rivulet.operators.ranks import quantiles_of_sorted, ranked, sorted_values
 from rivulet.session import checkpoint_dir
 
@@ -121,6 +121,11 @@ _PASSES = 5
 _MAX_SHIFTS = 40
 
 
+def _broadcast_known(df: DataFrame, rows: int) -> DataFrame:
+    """Broadcast a table whose row count the driver already knows, when it is small enough."""
+    return F.broadcast(df) if rows <= DIMENSION_MAX_ROWS else df
+
+
 def boxcox_fit(df: DataFrame, key: str, value: str) -> DataFrame:
     """Maximum-likelihood Box-Cox lambda per group: ``key``, ``n``, ``lambda``.
 
@@ -141,22 +146,27 @@ def boxcox_fit(df: DataFrame, key: str, value: str) -> DataFrame:
     stats = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.avg(F.log("_x")).alias("_mu"),
                                   F.min("_x").alias("_min"), F.max("_x").alias("_max"))
     stats = stats.checkpoint(eager=True)
-    if stats.filter(F.col("_min") <= 0).limit(1).count():
+    # One row per group reaches the driver: it holds the fit's per-group state anyway.
+    groups = stats.select(key, (F.col("_min") <= 0).alias("_bad"), (F.col("_min") < F.col("_max")).alias("_fit"))
+    groups = groups.collect()
+    if any(r["_bad"] for r in groups):
         raise ValueError(f"Box-Cox needs positive values; {value} has zero or negative entries")
     fit_groups = stats.filter(F.col("_min") < F.col("_max")).select(key, "_mu")
-    z = rows.join(checked_broadcast(fit_groups), key).select(key, (F.log("_x") - F.col("_mu")).alias("_z"))
+    fitted = [r[key] for r in groups if r["_fit"]]
+    z = rows.join(_broadcast_known(fit_groups, len(fitted)), key).select(
+        key, (F.log("_x") - F.col("_mu")).alias("_z"))
     z = z.checkpoint(eager=True)
 
     key_type = df.schema[key].dataType.simpleString()
     # Per group: [grid centre, grid step, narrowing passes done, edge shifts done].
-    state = {r[key]: [0.0, _FIRST_STEP, 0, 0] for r in fit_groups.select(key).collect()}
+    state = {k: [0.0, _FIRST_STEP, 0, 0] for k in fitted}
     while True:
         active = {k: s for k, s in state.items() if s[2] < _PASSES}
         if not active:
             break
         grid = spark.createDataFrame([(k, s[0], s[1]) for k, s in active.items()],
                                      f"{key} {key_type}, _center double, _step double")
-        cand = z.join(checked_broadcast(grid), key).select(
+        cand = z.join(_broadcast_known(grid, len(active)), key).select(
             key, "_z", "_center", "_step",
             F.explode(F.sequence(F.lit(-_HALF_GRID), F.lit(_HALF_GRID))).alias("_k"))
         lam = F.col("_center") + F.col("_k") * F.col("_step")
