@@ -1,10 +1,11 @@
 """Streaming ingest of record versions: batch sizes, arrival order and restarts do not change the result."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from rivulet.plans import waterbase
 from rivulet.sources.tables import read_table
-from rivulet.streaming.waterbase import current_versions, ingest_versions
+from rivulet.streaming.waterbase import committed_snapshot, compact_versions, current_versions, ingest_versions
 
 
 def _rows(df):
@@ -34,3 +35,29 @@ def test_stream_restart_equals_batch(spark, test_data_root, scratch_dir):
     assert _rows(streamed) == _rows(waterbase.latest_versions(meas))
     batches = spark.read.parquet(f"{state}/versions").select("batch_id").distinct().count()
     assert batches == 3
+
+
+@pytest.mark.parametrize("every", [1, 2])
+def test_snapshots_keep_the_merge_unchanged(spark, test_data_root, scratch_dir, every):
+    data_dir = f"{test_data_root}/odd"
+    meas = read_table(spark, data_dir, "wb_measurements")
+    version = F.unix_micros("metadata_begin_life_span_version")
+    bounds = meas.agg(F.percentile_approx(version, [0.3, 0.7], 1000).alias("b")).first().b
+    slices = [meas.filter(version <= bounds[0]),
+              meas.filter((version > bounds[0]) & (version <= bounds[1])),
+              meas.filter(version > bounds[1])]
+    source = f"{scratch_dir}/landing"
+    state = f"{scratch_dir}/state"
+    for part in slices[:2]:
+        part.coalesce(1).write.mode("append").parquet(source)
+    ingest_versions(spark, source, state, meas.schema, max_files_per_trigger=1, snapshot_every=every)
+    slices[2].coalesce(1).write.mode("append").parquet(source)
+    ingest_versions(spark, source, state, meas.schema, max_files_per_trigger=1, snapshot_every=every)
+
+    expected = _rows(waterbase.latest_versions(meas))
+    assert committed_snapshot(spark, state) == (2 if every == 1 else 1)
+    assert _rows(current_versions(spark, state, meas.schema)) == expected
+    # a replayed batch finds its snapshot committed and leaves it as it is
+    compact_versions(spark, state, meas.schema, committed_snapshot(spark, state))
+    assert spark.read.parquet(f"{state}/snapshot_commits").count() == (3 if every == 1 else 1)
+    assert _rows(current_versions(spark, state, meas.schema)) == expected
