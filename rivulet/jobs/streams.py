@@ -51,13 +51,19 @@ def monthly_climatology_stream(spark: SparkSession, data_dir: str, source_path:
                                         sources.glorich_prepare(spark, data_dir)])
     static.write.mode("overwrite").parquet(static_path)
 
+    published: list[int] = []
+
     def publish(latest: DataFrame, batch_id: int) -> None:
         wb = waterbase.prepare(t.wb_sites, t.wb_properties, latest, dedupe_measurements=False)
         union = harmonize.combine_sources([spark.read.parquet(static_path), wb])
         monthly = harmonize.monthly_climatology(harmonize.harmonize(union, t.param_rules))
         monthly.write.mode("overwrite").parquet(f"{state}/monthly/batch_id={batch_id}")
+        published.append(batch_id)
 
     ingest_versions(spark, source, state, schema, max_files_per_trigger, after_batch=publish)
+    if published:
+        # The newest table is the one this run published last; no need to scan earlier batches' output.
+        return spark.read.parquet(f"{state}/monthly/batch_id={published[-1]}")
     try:
         return latest_written(spark, f"{state}/monthly")
     except Exception:

@@ -61,3 +61,18 @@ def test_snapshots_keep_the_merge_unchanged(spark, test_data_root, scratch_dir,
     compact_versions(spark, state, meas.schema, committed_snapshot(spark, state))
     assert spark.read.parquet(f"{state}/snapshot_commits").count() == (3 if every == 1 else 1)
     assert _rows(current_versions(spark, state, meas.schema)) == expected
+
+
+def test_streamed_monthly_table_equals_batch_counterpart(spark, test_data_root, scratch_dir):
+    from rivulet.jobs.harmonized import monthly_climatology_current
+    from rivulet.jobs.streams import monthly_climatology_stream
+
+    data_dir = f"{test_data_root}/odd"
+    streamed = monthly_climatology_stream(spark, data_dir, state_dir=f"{scratch_dir}/state")
+    batch = monthly_climatology_current(spark, data_dir)
+    assert streamed.columns == batch.columns
+
+    def rounded(df):
+        return sorted(tuple("None" if v is None else (f"{v:.9g}" if isinstance(v, float) else str(v)) for v in r)
+                      for r in df.collect())
+    assert rounded(streamed) == rounded(batch)
