@@ -83,8 +83,10 @@ def _visits(prints: np.ndarray, tree: list[tuple[int, int]], max_bits: int) -> I
         far = _distance(prints[rows], np.int64(point)).astype(np.int64)
         yield from walk(2 * node + 1, rows[far <= radius], home)
         yield from walk(2 * node + 2, rows[far > radius], home)
-        # Of two partners with different homes, the one whose home lies further right visits the other.
+        # Of two partners with different homes, the one whose home lies further right visits the other. A visitor looks on both sides.
         yield from walk(2 * node + 1, rows[(far > radius) & (far <= radius + max_bits)], False)
+        if not home:
+            yield from walk(2 * node + 2, rows[(far <= radius) & (far > radius - max_bits)], False)
     yield from walk(0, np.arange(len(prints)), True)
 
 
