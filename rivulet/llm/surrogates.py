@@ -32,14 +32,25 @@ MALE = ("john", "james", "peter", "thomas", "paul", "michael", "david", "robert"
 _TITLES = r"(?:Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Mme|Mlle|Monsieur|Madame|Señora?|Sra?|Srta|Don|Doña)\b\.?"
 _FIRST = "|".join(n.capitalize() for n in FEMALE + MALE)
 ENTITIES = regex.compile(rf"""
-    (?P<email>[\w.+%-]++@[\w-]+(?:\.[\w-]+)+)
-  | (?P<secret>(?i:token|secret|password|passwd|api[_-]?key)["']?\s*[=:]\s*["']?\K[\w+/=.-]{{8,}} | \b[0-9a-f]{{32,}}\b | \bAKIA[0-9A-Z]{{16}}\b)
+    (?P<email>(?<![\w.+%-])[\w.+%-]++@[\w-]+(?:\.[\w-]+)+)
+  | (?P<secret>(?i:token|secret|password|passwd|api[_-]?key)["']?[ ]*[=:][ ]*["']?\K[\w+/=.-]{{8,}} | \b[0-9a-f]{{32,}}\b | \bAKIA[0-9A-Z]{{16}}\b)
   | (?P<iban>\b[A-Z]{{2}}\d{{2}}(?:[ ]?[A-Z0-9]{{4}}){{3,7}}(?:[ ]?[A-Z0-9]{{1,3}})?\b)
   | (?P<ip>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){{3}}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d))
   | (?P<phone>(?<![\w+])(?:\+\d{{1,3}}[ .-]?)?(?:\(\d{{2,4}}\)[ ]?|\d{{3}}[.-])\d{{3}}[ .-]\d{{4}}(?!\d) | \+\d{{1,3}}(?:[ .-]?\d{{2,4}}){{2,5}}(?!\d))
   | (?P<number>(?<!\d)(?:\d{{13,19}}|\d{{4}}(?:[ -]\d{{4}}){{3}}|\d{{3}}-\d{{2}}-\d{{4}})(?!\d))
-  | (?P<name>\b{_TITLES}\s+\K\p{{Lu}}[\p{{L}}'-]+(?:[ ]\p{{Lu}}[\p{{L}}'-]+){{0,2}} | \b(?:{_FIRST})[ ]\p{{Lu}}\p{{Ll}}[\p{{L}}'-]*)
+  | (?P<name>\b{_TITLES}[ ]+\K\p{{Lu}}[\p{{L}}'-]+(?:[ ]\p{{Lu}}[\p{{L}}'-]+){{0,2}} | \b(?:{_FIRST})[ ]\p{{Lu}}\p{{Ll}}[\p{{L}}'-]*)
 """, regex.VERBOSE)
+#: Every detected value has one of these in its line, which is quick to see.
+HINTS = regex.compile(rf"\d{{3}}|\d\.\d|@|[=:]|\b(?:{_TITLES}|{_FIRST})|[0-9a-f]{{32}}|AKIA")
+
+
+def entities(text: str) -> Iterator[regex.Match]:
+    """The detected values in order. None goes over the end of a line."""
+    end = -1
+    while hint := HINTS.search(text, end + 1):
+        start = text.rfind("\n", 0, hint.start()) + 1
+        end = text.find("\n", hint.start())
+        yield from ENTITIES.finditer(text, start, end := len(text) if end < 0 else end)
 
 
 @lru_cache(maxsize=1)
@@ -131,7 +142,7 @@ def replaced(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str =
         if text is None:
             return None, []
         out, found, end, size = [], [], 0, 0
-        for match in ENTITIES.finditer(text):
+        for match in entities(text):
             new = surrogate(match.lastgroup, match[0], secret)
             out += [text[end:match.start()], new]
             size += match.start() - end
