@@ -33,8 +33,8 @@ GLORICH_TIMESTAMP_FORMATS = (
     "dd.MM.yyyy HH:mm",
 )
 
-_ISO_DAY = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
-_DIGITS = r"^[0-9]+$"
+_ISO_DAY = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\z"
+_DIGITS = r"^[0-9]+\z"
 
 
 def _as_col(c: Column | str) -> Column:

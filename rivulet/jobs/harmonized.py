@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from rivulet.jobs import sources
 from rivulet.operators.aggregates import keep_stable, preview
 from rivulet.plans import harmonize as hz
+from rivulet.schemas import MONTHLY_KEYS
 from rivulet.sources.tables import river_tables
 
 
@@ -110,6 +112,20 @@ def station_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def station_month_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the twelve calendar months each station and parameter has readings in, and how many readings."""
+    monthly = monthly_climatology(spark, data_dir)
+    return monthly.groupBy(*MONTHLY_KEYS).agg(F.count("*").alias("months_covered"), F.sum("count").alias("readings"))
+
+
+def parameter_unit_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each source unit in a year's readings of a source code, before conversion; shows when a publisher changed units."""
+    dated = source_union(spark, data_dir).where("date is not null")
+    counts = dated.groupBy("origin", "param_code", F.year("date").alias("year"), "unit").agg(F.count("*").alias("readings"))
+    whole = F.sum("readings").over(Window.partitionBy("origin", "param_code", "year"))
+    return counts.withColumn("share", F.col("readings") / whole)
+
+
 # Reference SQL (DuckDB, raw tables registered as views under their names).
 
 def source_union_sql(strict: bool = False, current_waterbase: bool = False) -> str:
@@ -239,3 +255,15 @@ UNION ALL SELECT 'glorich', count(DISTINCT station_id) FROM ({sources.GLORICH_PR
 UNION ALL SELECT 'harmonized', count(DISTINCT station_id) FROM ({HARMONIZE_OBSERVATIONS_SQL})
 UNION ALL SELECT 'monthly', count(DISTINCT station_id) FROM ({MONTHLY_CLIMATOLOGY_SQL})
 """
+
+STATION_MONTH_COVERAGE_SQL = f"""
+SELECT lat, lon, station_id, param_code, param_desc, unit, origin,
+       count(*) AS months_covered, CAST(sum(count) AS BIGINT) AS readings
+FROM ({MONTHLY_CLIMATOLOGY_SQL}) GROUP BY ALL
+"""
+
+PARAMETER_UNIT_DRIFT_SQL = f"""
+SELECT *, readings / sum(readings) OVER (PARTITION BY origin, param_code, year) AS share
+FROM (SELECT origin, param_code, CAST(year(date) AS INTEGER) AS year, unit, count(*) AS readings
+      FROM ({SOURCE_UNION_SQL}) WHERE date IS NOT NULL GROUP BY ALL)
+"""

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from rivulet.jobs import sources
-from rivulet.jobs.pipeline import input_fingerprint
 from rivulet.plans import harmonize, waterbase
+from rivulet.plans.refresh import input_digest
 from rivulet.session import checkpoint_dir
 from rivulet.sources.tables import read_table, river_tables, table_path
 from rivulet.streaming.waterbase import current_versions, ingest_versions, latest_written
 
 
 def _state_dir(spark: SparkSession, data_dir: str, job: str) -> str:
-    return f"{checkpoint_dir(spark).rstrip('/')}/rivulet-stream/{job}/{input_fingerprint(spark, data_dir)}"
+    return f"{checkpoint_dir(spark).rstrip('/')}/rivulet-stream/{job}/{input_digest(spark, data_dir)}"
 
 
 def waterbase_stream_ingest(spark: SparkSession, data_dir: str, source_path: str | None = None,
@@ -66,7 +67,7 @@ def monthly_climatology_stream(spark: SparkSession, data_dir: str, source_path:
         return spark.read.parquet(f"{state}/monthly/batch_id={published[-1]}")
     try:
         return latest_written(spark, f"{state}/monthly")
-    except Exception:
+    except AnalysisException:
         # No batch has been published yet (for example, an empty source): publish the current state once.
         publish(current_versions(spark, state, schema), 0)
         return latest_written(spark, f"{state}/monthly")

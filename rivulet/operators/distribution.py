@@ -88,6 +88,9 @@ def histogram(df: DataFrame, key: str, value: str, max_bins: int = MAX_HISTOGRAM
     params = params.withColumn("width", (F.col("hi") - F.col("lo")) / F.col("bins"))
     params = small_table(params)
     idx = F.when(F.col("width") > 0, F.floor((F.col("_v") - F.col("lo")) / F.col("width")) + 1).otherwise(F.lit(1))
+    # Division can round across an edge; the published edges decide.
+    edge = lambda i: F.col("lo") + i * F.col("width")
+    idx = F.when(F.col("_v") < edge(idx - 1), idx - 1).when((F.col("width") > 0) & (F.col("_v") >= edge(idx)), idx + 1).otherwise(idx)
     binned = rows.join(params, key).select(key, F.least(idx, F.col("bins")).cast("int").alias("bin"))
     counts = binned.groupBy(key, "bin").agg(F.count(F.lit(1)).alias("count"))
     frame = params.select(key, "lo", "hi", "bins", "width",
@@ -115,10 +118,9 @@ def qq_line(df: DataFrame, key: str, value: str) -> DataFrame:
 
 # Grid search for the Box-Cox lambda: each pass evaluates 2 * _HALF_GRID + 1
 # candidates per group in one aggregation, then narrows around the best.
-_HALF_GRID = 40
+_HALF_GRID = 20
 _FIRST_STEP = 0.25
-_PASSES = 5
-_MAX_SHIFTS = 40
+_PASSES = 6
 
 
 def _broadcast_known(df: DataFrame, rows: int) -> DataFrame:
@@ -132,10 +134,11 @@ def boxcox_fit(df: DataFrame, key: str, value: str) -> DataFrame:
     With ``z = ln x - mean(ln x)``, maximising the Box-Cox profile likelihood
     ``(lambda - 1) sum(ln x) - n/2 ln var_pop((x^lambda - 1)/lambda)`` equals
     minimising ``var_pop(expm1(lambda z) / lambda)`` (``var_pop(z)`` at 0).
-    Each pass scores a grid of candidates per group in a single distributed
-    aggregation; only one row per group (the best candidate) reaches the
-    driver between passes. When the best candidate lies on the grid's edge
-    the grid moves instead of shrinking, so lambda is unbounded. Groups whose
+    ``z`` is divided by its standard deviation first, so that the search starts
+    at the right scale however close the values lie. Each pass scores a grid of
+    candidates per group in a single distributed aggregation; only one row per group (the best candidate) reaches the driver
+    between passes. When the best candidate lies on the grid's edge the grid
+    moves there and widens, so lambda is unbounded. Groups whose
     values have fewer than two distinct values get a null lambda. Values must
     be positive.
     """
@@ -143,23 +146,23 @@ def boxcox_fit(df: DataFrame, key: str, value: str) -> DataFrame:
     checkpoint_dir(spark)
     x = F.col(value)
     rows = df.select(key, x.alias("_x")).filter(F.col("_x").isNotNull())
-    stats = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.avg(F.log("_x")).alias("_mu"),
+    stats = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.avg(F.log("_x")).alias("_mu"), F.stddev_pop(F.log("_x")).alias("_sd"),
                                   F.min("_x").alias("_min"), F.max("_x").alias("_max"))
     stats = stats.checkpoint(eager=True)
     # One row per group reaches the driver: it holds the fit's per-group state anyway.
-    groups = stats.select(key, (F.col("_min") <= 0).alias("_bad"), (F.col("_min") < F.col("_max")).alias("_fit"))
+    groups = stats.select(key, (F.col("_min") <= 0).alias("_bad"), (F.col("_sd") > 0).alias("_fit"), "_sd")
     groups = groups.collect()
     if any(r["_bad"] for r in groups):
         raise ValueError(f"Box-Cox needs positive values; {value} has zero or negative entries")
-    fit_groups = stats.filter(F.col("_min") < F.col("_max")).select(key, "_mu")
-    fitted = [r[key] for r in groups if r["_fit"]]
+    fit_groups = stats.filter(F.col("_sd") > 0).select(key, "_mu", "_sd")
+    fitted = {r[key]: r["_sd"] for r in groups if r["_fit"]}
     z = rows.join(_broadcast_known(fit_groups, len(fitted)), key).select(
-        key, (F.log("_x") - F.col("_mu")).alias("_z"))
+        key, ((F.log("_x") - F.col("_mu")) / F.col("_sd")).alias("_z"))
     z = z.checkpoint(eager=True)
 
     key_type = df.schema[key].dataType.simpleString()
-    # Per group: [grid centre, grid step, narrowing passes done, edge shifts done].
-    state = {k: [0.0, _FIRST_STEP, 0, 0] for k in fitted}
+    # Per group: [grid centre, grid step, narrowing passes done].
+    state = {k: [0.0, _FIRST_STEP, 0] for k in fitted}
     while True:
         active = {k: s for k, s in state.items() if s[2] < _PASSES}
         if not active:
@@ -173,7 +176,7 @@ def boxcox_fit(df: DataFrame, key: str, value: str) -> DataFrame:
         y = F.when(lam == 0, F.col("_z")).otherwise(F.expm1(lam * F.col("_z")) / lam)
         scores = cand.groupBy(key, "_k").agg(F.var_pop(y).alias("_score"))
         best = scores.filter(~F.isnan("_score")).groupBy(key).agg(
-            F.min_by("_k", F.struct("_score", "_k")).alias("_best")).collect()
+            F.min_by("_k", F.struct("_score", F.abs("_k"))).alias("_best")).collect()
         found = {r[key]: r["_best"] for r in best}
         for k, s in active.items():
             if k not in found:
@@ -181,12 +184,12 @@ def boxcox_fit(df: DataFrame, key: str, value: str) -> DataFrame:
                 continue
             k_best = found[k]
             s[0] += k_best * s[1]
-            if abs(k_best) == _HALF_GRID and s[3] < _MAX_SHIFTS:
-                s[3] += 1
+            if abs(k_best) == _HALF_GRID:
+                s[1] *= 2
             else:
                 s[1] /= _HALF_GRID
                 s[2] += 1
-    lambdas = spark.createDataFrame([(k, s[0]) for k, s in state.items()], f"{key} {key_type}, lambda double")
+    lambdas = spark.createDataFrame([(k, s[0] / fitted[k]) for k, s in state.items()], f"{key} {key_type}, lambda double")
     return stats.join(lambdas, key, "left").select(key, "n", "lambda")
 
 

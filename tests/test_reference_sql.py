@@ -31,6 +31,8 @@ CASES = {
     "harmonize_stage_counts": (hj.harmonize_stage_counts, hj.HARMONIZE_STAGE_COUNTS_SQL),
     "unit_conversion_audit": (hj.unit_conversion_audit, hj.UNIT_CONVERSION_AUDIT_SQL),
     "station_counts": (hj.station_counts, hj.STATION_COUNTS_SQL),
+    "station_month_coverage": (hj.station_month_coverage, hj.STATION_MONTH_COVERAGE_SQL),
+    "parameter_unit_drift": (hj.parameter_unit_drift, hj.PARAMETER_UNIT_DRIFT_SQL),
     "trim_impact": (dj.trim_impact, dj.TRIM_IMPACT_SQL),
     "raw_value_skew": (dj.raw_value_skew, dj.RAW_VALUE_SKEW_SQL),
     "parameter_quantile_99": (dj.parameter_quantile_99, dj.PARAMETER_QUANTILE_99_SQL),
