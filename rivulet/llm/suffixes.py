@@ -12,7 +12,7 @@ find these strings, suffixes of the texts are sorted by their first ``length`` b
    bytes only beyond them, so a prefix that is known to be equal is never compared again.
 
 Strings are judged on the input, not on what is left after removals. Matches never reach over the end of a document.
-A null text is an empty one. Documents shorter than ``length`` stay unless they repeat nothing to remove anyway.
+A null text is an empty one. Documents shorter than ``length`` stay as they are.
 """
 
 from __future__ import annotations
@@ -114,7 +114,7 @@ def merged(runs: list[tuple[np.ndarray, bytes]], length: int) -> Iterator[tuple[
 
 
 def _runs(texts: DataFrame, bounds: list[bytes], length: int) -> DataFrame:
-    """Front-coded sorted runs of the suffixes whose window mark is in ``marks``, cut at ``bounds``."""
+    """Front-coded sorted runs of the suffixes whose window mark is in the row's ``marks``, cut at ``bounds``."""
     edges = np.array(bounds, dtype=f"S{length}")
 
     def cut(ids: list[np.ndarray], starts: list[np.ndarray], keys: list[np.ndarray]) -> Iterator[pd.DataFrame]:
