@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rivulet.jobs import harmonized
 from rivulet.operators.distribution import box_outliers, box_summary, histogram, qq_line, qq_points
 from rivulet.plans import distributions as dist
+from rivulet.session import checkpoint_dir
 from rivulet.sources.tables import river_tables
 
 BOX_KEYS = ["param_code", "origin"]
@@ -70,12 +71,14 @@ def box_summary_transformed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def box_outliers_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    obs = harmonized.harmonize_observations(spark, data_dir)
+    checkpoint_dir(spark)
+    obs = harmonized.harmonize_observations(spark, data_dir).checkpoint()
     return box_outliers(obs, box_summary(obs, BOX_KEYS, "value"), BOX_KEYS, "value")
 
 
 def box_outliers_trimmed(spark: SparkSession, data_dir: str) -> DataFrame:
-    obs = trim_to_limits(spark, data_dir)
+    checkpoint_dir(spark)
+    obs = trim_to_limits(spark, data_dir).checkpoint()
     return box_outliers(obs, box_summary(obs, BOX_KEYS, "value"), BOX_KEYS, "value")
 
 

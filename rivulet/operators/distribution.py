@@ -43,10 +43,10 @@ def box_summary(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     fences = quart.select(*keys, "q1", "q3", (F.col("q1") - WHISKER_IQR * iqr).alias("_lo_fence"),
                           (F.col("q3") + WHISKER_IQR * iqr).alias("_hi_fence"))
     v = F.col("_v")
-    within = ordered.select(*keys, F.col("value").alias("_v")).join(fences, keys).groupBy(*keys, "q1", "q3").agg(
+    within = ordered.select(*keys, F.col("value").alias("_v"), "copies").join(fences, keys).groupBy(*keys, "q1", "q3").agg(
         F.min(F.when(v >= F.col("_lo_fence"), v)).alias("_lo_in"),
         F.max(F.when(v <= F.col("_hi_fence"), v)).alias("_hi_in"),
-        F.count_if((v < F.col("_lo_fence")) | (v > F.col("_hi_fence"))).alias("outliers"))
+        F.sum(F.when((v < F.col("_lo_fence")) | (v > F.col("_hi_fence")), F.col("copies")).otherwise(0)).alias("outliers"))
     whiskers = within.select(
         *keys,
         F.least(F.col("_lo_in"), F.col("q1")).alias("lower_whisker"),
@@ -75,7 +75,7 @@ def histogram(df: DataFrame, key: str, value: str, max_bins: int = MAX_HISTOGRAM
     """
     ordered = sorted_values(df, [key], value)
     quart = quantiles_of_sorted(ordered, [key], {"q1": 0.25, "q3": 0.75})
-    rows = ordered.select(key, F.col("value").alias("_v"))
+    rows = ordered.select(key, F.col("value").alias("_v"), "copies")
     spans = rows.groupBy(key).agg(F.min("_v").alias("lo"), F.max("_v").alias("hi"))
     params = quart.join(spans, key)
     n = F.col("n").cast("double")
@@ -91,8 +91,8 @@ def histogram(df: DataFrame, key: str, value: str, max_bins: int = MAX_HISTOGRAM
     # Division can round across an edge; the published edges decide.
     edge = lambda i: F.col("lo") + i * F.col("width")
     idx = F.when(F.col("_v") < edge(idx - 1), idx - 1).when((F.col("width") > 0) & (F.col("_v") >= edge(idx)), idx + 1).otherwise(idx)
-    binned = rows.join(params, key).select(key, F.least(idx, F.col("bins")).cast("int").alias("bin"))
-    counts = binned.groupBy(key, "bin").agg(F.count(F.lit(1)).alias("count"))
+    binned = rows.join(params, key).select(key, F.least(idx, F.col("bins")).cast("int").alias("bin"), "copies")
+    counts = binned.groupBy(key, "bin").agg(F.sum("copies").alias("count"))
     frame = params.select(key, "lo", "hi", "bins", "width",
                           F.explode(F.sequence(F.lit(1), F.col("bins"))).alias("bin"))
     lower = F.col("lo") + (F.col("bin") - 1) * F.col("width")

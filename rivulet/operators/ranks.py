@@ -2,10 +2,11 @@
 
 A window ``row_number() OVER (PARTITION BY key ORDER BY value)`` sends each
 key to a single task; with a few parameters and one of them holding a third
-of all readings, that task would hold a third of the data. Instead the rows
-are range-partitioned on (key, value), so a hot key spreads over many tasks,
-each row gets an increasing id inside its partition, and a small table of
-per-partition counts turns the ids into exact ranks within each key.
+of all readings, that task would hold a third of the data. Instead equal
+values are counted first, with partial counts in every task, so a value that
+most readings share becomes one row. The distinct values are then
+range-partitioned on (key, value), and a small table of per-partition counts
+turns running counts into exact ranks within each key.
 """
 
 from __future__ import annotations
@@ -18,8 +19,8 @@ from pyspark.sql import functions as F
 from rivulet.operators.lookups import small_table
 from rivulet.session import checkpoint_dir
 
-# monotonically_increasing_id() keeps the partition index above bit 33.
-_PARTITION_SHIFT = 33
+# Most rows that one counted value is expanded to at a time.
+_CHUNK = 10_000
 
 
 def _match(left: DataFrame, right: DataFrame, keys: Sequence[str], prefix: str) -> Column:
@@ -31,30 +32,31 @@ def _match(left: DataFrame, right: DataFrame, keys: Sequence[str], prefix: str)
 
 
 def sorted_values(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """``keys`` and ``value`` (nulls dropped) in global (keys, value) order, with partition ids.
+    """Distinct ``keys`` and ``value`` (nulls dropped) in global order, with ``copies`` and a partition id.
 
     The sorted rows are checkpointed to the cluster's checkpoint folder before
-    their ids are used, so a lost executor cannot recompute them in another order.
+    their partition ids are used, so a lost executor cannot recompute them in
+    other partitions.
     """
     keys = list(keys)
     if not keys:
         raise ValueError("exact ranks need at least one key column")
     checkpoint_dir(df.sparkSession)
     base = df.select(*keys, F.col(value).alias("value")).filter(F.col("value").isNotNull())
-    ordered = base.orderBy(*keys, "value").withColumn("_rid", F.monotonically_increasing_id())
-    return ordered.withColumn("_part", F.shiftright("_rid", _PARTITION_SHIFT)).checkpoint(eager=True)
+    counted = base.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("copies"))
+    return counted.orderBy(*keys, "value").withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
 
 
 def rank_spans(ordered: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per (partition, key): first row id, rows of the key before this partition, and the key's n.
+    """Per (partition, key): values of the key before this partition, and the key's n.
 
     At most one row per partition and key, so small enough to broadcast.
     """
     keys = list(keys)
-    spans = ordered.groupBy("_part", *keys).agg(F.count(F.lit(1)).alias("_cnt"), F.min("_rid").alias("_first"))
+    spans = ordered.groupBy("_part", *keys).agg(F.sum("copies").alias("_cnt"))
     before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     spans = spans.select(
-        F.col("_part").alias("_s_part"), *[F.col(k).alias(f"_s_{k}") for k in keys], "_first",
+        F.col("_part").alias("_s_part"), *[F.col(k).alias(f"_s_{k}") for k in keys],
         F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_offset"),
         F.sum("_cnt").over(Window.partitionBy(*keys)).alias("n"),
     )
@@ -62,26 +64,36 @@ def rank_spans(ordered: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def attach_ranks(ordered: DataFrame, spans: DataFrame, keys: Sequence[str]) -> DataFrame:
-    cond = (ordered["_part"] == spans["_s_part"]) & _match(ordered, spans, keys, "_s_")
-    joined = ordered.join(spans, cond)
-    rank = F.col("_offset") + (F.col("_rid") - F.col("_first")) + F.lit(1)
-    return joined.select(*keys, "value", rank.alias("rank"), "n")
+    """Each distinct value with the ranks of its first and last copy and its key's ``n``."""
+    piece = Window.partitionBy("_part", *keys).orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    running = ordered.withColumn("_running", F.sum("copies").over(piece))
+    cond = (running["_part"] == spans["_s_part"]) & _match(running, spans, keys, "_s_")
+    last = F.col("_offset") + F.col("_running")
+    return running.join(spans, cond).select(
+        *keys, "value", (last - F.col("copies") + 1).alias("first_rank"), last.alias("last_rank"), "n")
 
 
 def ranked(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Rows of ``keys`` and ``value`` (nulls dropped) with ``rank`` 1..n ascending and ``n`` per key.
 
-    Equal values take consecutive ranks.
+    Equal values take consecutive ranks. A value with many copies is cut into
+    chunks that spread over the tasks before its rows are made.
     """
     ordered = sorted_values(df, keys, value)
-    return attach_ranks(ordered, rank_spans(ordered, keys), keys)
+    ranks = attach_ranks(ordered, rank_spans(ordered, keys), keys)
+    chunks = ranks.withColumn("_start", F.explode(F.sequence("first_rank", "last_rank", F.lit(_CHUNK).cast("long"))))
+    # A given number of partitions keeps adaptive execution from merging chunks, which are small only before they expand.
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    end = F.least(F.col("_start") + (_CHUNK - 1), F.col("last_rank"))
+    return chunks.repartition(tasks, *keys, "_start").select(
+        *keys, "value", F.explode(F.sequence("_start", end)).alias("rank"), "n")
 
 
 def quantiles_of_sorted(ordered: DataFrame, keys: Sequence[str], probs: Mapping[str, float]) -> DataFrame:
     """``n`` and linearly interpolated quantiles per key, at 0-based position ``p * (n - 1)``.
 
     Only the two neighbouring order statistics of each probability are picked
-    out of the ranked rows, through a join with a table of at most
+    out of the ranked values, through a join with a table of at most
     ``2 * len(probs)`` target ranks per key.
     """
     keys = list(keys)
@@ -100,7 +112,7 @@ def quantiles_of_sorted(ordered: DataFrame, keys: Sequence[str], probs: Mapping[
         F.struct(F.lit("hi").alias("role"), F.col("hi_rank").alias("_t_rank")))))
     picks = small_table(picks)
     ranks = attach_ranks(ordered, spans, keys)
-    cond = (ranks["rank"] == picks["_t_rank"]) & _match(ranks, picks, keys, "_t_")
+    cond = picks["_t_rank"].between(ranks["first_rank"], ranks["last_rank"]) & _match(ranks, picks, keys, "_t_")
     hits = ranks.join(picks, cond).select(*keys, "q", "frac", "role", "value")
     per_q = hits.groupBy(*keys, "q").agg(
         F.max(F.when(F.col("role") == "lo", F.col("value"))).alias("lo_v"),

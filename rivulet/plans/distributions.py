@@ -111,7 +111,7 @@ def skew_before_after(normalized: DataFrame, raw_skew: DataFrame) -> DataFrame:
     per_param = normalized.groupBy("param_code").agg(F.first("skew").alias("mean_skew"),
                                                      F.first("pt_skew").alias("pt_skew"))
     raw = raw_skew.select("param_code", F.col("skew").alias("raw_skew"))
-    return lookup(per_param, raw, "param_code", how="left").select("param_code", "raw_skew", "mean_skew", "pt_skew")
+    return per_param.join(small_table(raw), "param_code", "left").select("param_code", "raw_skew", "mean_skew", "pt_skew")
 
 
 def skew_labels(normalized: DataFrame) -> DataFrame:

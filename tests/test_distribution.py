@@ -5,9 +5,10 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from rivulet.operators.distribution import box_outliers, box_summary, boxcox_fit, histogram, qq_line, qq_points
-from rivulet.operators.ranks import exact_quantiles, ranked
+from rivulet.operators.ranks import exact_quantiles, ranked, sorted_values
 
 FIVE = [1.0, 2.0, 3.0, 4.0, 10.0]
 
@@ -85,6 +86,18 @@ def test_ranks_and_quantiles_match_sorting(spark, partitions):
         assert math.isclose(quant[k].q99, float(np.quantile(arr, 0.99)), rel_tol=1e-12, abs_tol=1e-12)
 
 
+def test_a_value_that_most_rows_share_spreads_over_the_tasks(spark):
+    hot = F.when(F.col("id") % 5 < 3, F.lit(7.0)).otherwise(F.col("id").cast("double"))
+    df = spark.range(200_000).select(F.lit("k").alias("k"), hot.alias("v"))
+    per_task = ranked(df, ["k"], "v").groupBy(F.spark_partition_id().alias("task")).agg(
+        F.count_if(F.col("value") == 7.0).alias("hot"), F.sum("rank").alias("ranks"))
+    rows = per_task.collect()
+    assert sum(r.hot for r in rows) == 120_000
+    assert max(r.hot for r in rows) < 60_000
+    assert sum(r.ranks for r in rows) == 200_000 * 200_001 // 2
+    assert sorted_values(df, ["k"], "v").filter("value = 7.0").count() == 1
+
+
 def test_histogram_counts_sum_to_n_and_cover_constant_groups(spark):
     rnd = random.Random(3)
     groups = {"skewed": [("x", rnd.lognormvariate(0, 1)) for _ in range(500)], "flat": [("x", 3.0)] * 4,
