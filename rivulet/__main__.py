@@ -8,14 +8,14 @@ from __future__ import annotations
 
 import argparse
 
-from rivulet.jobs import distributions, harmonized, pipeline, sources
+from rivulet.jobs import distributions, harmonized, pipeline, sources, streams
 from rivulet.session import build_session
 from rivulet.sources.text import write_delimited
 
 
 def _jobs() -> dict:
     found = {}
-    for module in (sources, harmonized, distributions):
+    for module in (sources, harmonized, distributions, streams):
         for name in dir(module):
             obj = getattr(module, name)
             if callable(obj) and not name.startswith("_") and getattr(obj, "__module__", "") == module.__name__ \

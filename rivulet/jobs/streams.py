@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,8 +15,10 @@ from rivulet.sources.tables import read_table, river_tables, table_path
 from rivulet.streaming.waterbase import current_versions, ingest_versions, latest_written
 
 
-def _state_dir(spark: SparkSession, data_dir: str, job: str) -> str:
-    return f"{checkpoint_dir(spark).rstrip('/')}/rivulet-stream/{job}/{input_digest(spark, data_dir)}"
+def _state_dir(spark: SparkSession, source: str, job: str) -> str:
+    """Named after the job and the folder it reads, so that a run after new files arrived resumes."""
+    name = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:20]
+    return f"{checkpoint_dir(spark).rstrip('/')}/rivulet-stream/{job}/{name}"
 
 
 def waterbase_stream_ingest(spark: SparkSession, data_dir: str, source_path: str | None = None,
@@ -28,7 +32,7 @@ def waterbase_stream_ingest(spark: SparkSession, data_dir: str, source_path: str
     """
     t = river_tables(spark, data_dir)
     source = source_path or table_path(data_dir, "wb_measurements")
-    state = state_dir or _state_dir(spark, data_dir, "waterbase_ingest")
+    state = state_dir or _state_dir(spark, source, "waterbase_ingest")
     schema = read_table(spark, data_dir, "wb_measurements").schema
     ingest_versions(spark, source, state, schema, max_files_per_trigger)
     latest = current_versions(spark, state, schema)
@@ -45,12 +49,14 @@ def monthly_climatology_stream(spark: SparkSession, data_dir: str, source_path:
     """
     t = river_tables(spark, data_dir)
     source = source_path or table_path(data_dir, "wb_measurements")
-    state = (state_dir or _state_dir(spark, data_dir, "monthly")).rstrip("/")
+    state = (state_dir or _state_dir(spark, source, "monthly")).rstrip("/")
     schema = read_table(spark, data_dir, "wb_measurements").schema
     static_path = f"{state}/static_readings"
     static = harmonize.combine_sources([sources.gemstat_prepare_lenient(spark, data_dir),
                                         sources.glorich_prepare(spark, data_dir)])
     static.write.mode("overwrite").parquet(static_path)
+    # Tables published from other inputs stay apart, so a change in the static tables alone is noticed too.
+    tables = f"{state}/monthly/{input_digest(spark, data_dir)}"
 
     published: list[int] = []
 
@@ -58,16 +64,16 @@ def monthly_climatology_stream(spark: SparkSession, data_dir: str, source_path:
         wb = waterbase.prepare(t.wb_sites, t.wb_properties, latest, dedupe_measurements=False)
         union = harmonize.combine_sources([spark.read.parquet(static_path), wb])
         monthly = harmonize.monthly_climatology(harmonize.harmonize(union, t.param_rules))
-        monthly.write.mode("overwrite").parquet(f"{state}/monthly/batch_id={batch_id}")
+        monthly.write.mode("overwrite").parquet(f"{tables}/batch_id={batch_id}")
         published.append(batch_id)
 
     ingest_versions(spark, source, state, schema, max_files_per_trigger, after_batch=publish)
     if published:
         # The newest table is the one this run published last; no need to scan earlier batches' output.
-        return spark.read.parquet(f"{state}/monthly/batch_id={published[-1]}")
+        return spark.read.parquet(f"{tables}/batch_id={published[-1]}")
     try:
-        return latest_written(spark, f"{state}/monthly")
+        return latest_written(spark, tables)
     except AnalysisException:
-        # No batch has been published yet (for example, an empty source): publish the current state once.
+        # Nothing is published from these inputs yet (an empty source, or only static tables changed).
         publish(current_versions(spark, state, schema), 0)
-        return latest_written(spark, f"{state}/monthly")
+        return latest_written(spark, tables)

@@ -63,6 +63,23 @@ def test_snapshots_keep_the_merge_unchanged(spark, test_data_root, scratch_dir,
     assert _rows(current_versions(spark, state, meas.schema)) == expected
 
 
+def test_default_state_resumes_after_a_new_file(spark, test_data_root, scratch_dir):
+    from rivulet.jobs import streams
+
+    data_dir, source = f"{test_data_root}/odd", f"{scratch_dir}/landing"
+    meas = read_table(spark, data_dir, "wb_measurements")
+    early = F.coalesce(F.col("uid"), F.lit("")) < meas.agg(F.expr("max_by(uid, xxhash64(uid))")).first()[0]
+    state = streams._state_dir(spark, source, "waterbase_ingest")
+    read = []
+    for part in (meas.filter(early), meas.filter(~early)):
+        part.coalesce(1).write.mode("append").parquet(source)
+        streams.waterbase_stream_ingest(spark, data_dir, source_path=source)
+        log = spark.read.parquet(f"{state}/versions")
+        read.append({r.batch_id: r["count"] for r in log.groupBy("batch_id").count().collect()})
+    assert list(read[0]) == [0] and sorted(read[1]) == [0, 1] and read[1][0] == read[0][0]
+    assert _rows(current_versions(spark, state, meas.schema)) == _rows(waterbase.latest_versions(meas))
+
+
 def test_streamed_monthly_table_equals_batch_counterpart(spark, test_data_root, scratch_dir):
     from rivulet.jobs.harmonized import monthly_climatology_current
     from rivulet.jobs.streams import monthly_climatology_stream
