@@ -1,15 +1,18 @@
 """Removes long byte strings that another document with a smaller id has too.
 
 A byte is removed if it lies in a string of ``length`` bytes that also starts somewhere in an earlier document. To
-find these strings, suffixes of the texts are sorted by their first ``length`` bytes, spread over the machines:
+find these strings, suffixes of the texts are sorted, spread over the machines:
 
 1. Exact copies are set aside; all but the first one are covered as a whole.
-2. Each window of ``length`` bytes names the smallest hash of the short strings in it. Equal windows name the same
-   one, so only suffixes whose hash occurs in two documents can matter. Others are never sorted.
-3. Tasks sort the suffixes of their documents into runs and cut these by ranges of the alphabet. Runs travel
-   front-coded: each suffix as the length of the prefix that it shares with the one before, and the rest.
+2. Each window of ``length`` bytes names a place in it, its anchor: where the short string with the smallest hash
+   begins. Equal windows name the same place, so it is enough to compare the suffixes that begin at anchors, and only
+   those whose short string occurs in two documents.
+3. Tasks sort the suffixes of their documents into runs, each followed by the bytes before it, nearest first. Of rows
+   that are equal, only the first goes on. Runs are cut by ranges of the alphabet and travel front-coded: each row as
+   the length of the prefix that it shares with the one before, and the rest.
 4. A task per range merges its runs with a loser tree. Its matches compare shared prefix lengths first and look at
-   bytes only beyond them, so a prefix that is known to be equal is never compared again.
+   bytes only beyond them, so a prefix that is known to be equal is never compared again. The lengths then tell which
+   windows are equal after their anchor, and a sort of the bytes before it does the same for the other side.
 
 Strings are judged on the input, not on what is left after removals. Matches never reach over the end of a document.
 A null text is an empty one. Documents shorter than ``length`` stay as they are.
@@ -21,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,29 +32,54 @@ from rivulet.llm.shared import saved
 
 LENGTH = 50
 #: Bytes of the short strings that are hashed, suffixes in a run, and suffixes in a range on average.
-GRAM, RUN, RANGE = 16, 1_000_000, 2_000_000
+GRAM, RUN, RANGE = 16, 500_000, 200_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+_PLACE = np.uint64(2**31 - 1)
 
 
-def window_marks(data: bytes, length: int = LENGTH) -> np.ndarray:
-    """For each start of a window of ``length`` bytes, the smallest hash of the ``GRAM``-byte strings in it."""
+def anchors(data: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash and place of each anchor, and the fewest and most bytes that its windows have before it."""
     if len(data) < length:
-        return np.zeros(0, np.int64)
+        return (np.zeros(0, np.int64),) * 4
     hashes, size = np.frombuffer(data, np.uint8).astype(np.uint64) + np.uint64(1), 1
     while size < GRAM:
         hashes = hashes[:-size] * _MIX + (hashes[size:] ^ hashes[size:] >> np.uint64(31))
         size *= 2
-    least, span, wanted = (hashes * _MIX ^ hashes >> np.uint64(29)).view(np.int64), 1, length - GRAM + 1
+    hashes = hashes * _MIX ^ hashes >> np.uint64(29)
+    least, span, wanted = hashes & ~_PLACE | np.arange(len(hashes), dtype=np.uint64), 1, length - GRAM + 1
     while 2 * span <= wanted:
         least = np.minimum(least[:-span], least[span:])
         span *= 2
-    return np.minimum(least[:len(data) - length + 1], least[wanted - span:]) if wanted > span else least
+    windows = len(data) - length + 1
+    chosen = (np.minimum(least[:windows], least[wanted - span:][:windows]) & _PLACE).astype(np.int64)
+    first = np.flatnonzero(np.r_[True, chosen[1:] != chosen[:-1]])
+    places = chosen[first]
+    return hashes[places].view(np.int64), places, places - np.r_[first[1:] - 1, windows - 1], places - first
+
+
+def rows_at(data: bytes, places: np.ndarray, fewest: np.ndarray, most: np.ndarray, length: int) -> np.ndarray:
+    """The bytes from each place on, those before it from right to left, and the two counts of its windows."""
+    before = length - GRAM
+    padded = np.frombuffer(bytes(before) + data + bytes(length), np.uint8)
+    around = np.lib.stride_tricks.sliding_window_view(padded, before + length)[places]
+    return np.hstack([around[:, before:], around[:, :before][:, ::-1], np.stack([fewest, most], 1).astype(np.uint8)])
+
+
+def shared_prefixes(keys: np.ndarray) -> np.ndarray:
+    """Length of the prefix that each row of ``keys`` shares with the row before."""
+    differ = keys[1:] != keys[:-1]
+    return np.r_[0, np.where(differ.any(1), differ.argmax(1), keys.shape[1])][:len(keys)]
+
+
+def sorted_order(keys: np.ndarray, *then: np.ndarray) -> np.ndarray:
+    """The order of the rows of ``keys`` by their bytes; equal ones by the columns ``then``."""
+    words = np.ascontiguousarray(np.pad(keys, ((0, 0), (0, -keys.shape[1] % 8)))).view(">u8").astype(np.uint64)
+    return np.lexsort((*then[::-1], *words.T[::-1]))
 
 
 def front_coded(keys: np.ndarray) -> tuple[np.ndarray, bytes]:
     """Length of the prefix shared with the row before, for each row of sorted ``keys``, and the bytes beyond it."""
-    differ = keys[1:] != keys[:-1]
-    shared = np.r_[0, np.where(differ.any(1), differ.argmax(1), keys.shape[1])].astype(np.uint8)
+    shared = shared_prefixes(keys).astype(np.uint8)
     return shared, keys[np.arange(keys.shape[1]) >= shared[:, None]].tobytes()
 
 
@@ -63,8 +92,8 @@ def decoded(shared: np.ndarray, rest: bytes, length: int) -> Iterator[bytes]:
         yield key
 
 
-def merged(runs: list[tuple[np.ndarray, bytes]], length: int) -> Iterator[tuple[int, bool]]:
-    """The order of all keys of sorted front-coded ``runs``: the run that each comes from, and whether it equals the key before.
+def merged(runs: list[tuple[np.ndarray, bytes]], length: int) -> Iterator[tuple[int, int, bytes]]:
+    """All keys of sorted front-coded ``runs`` in order: the run, the length of the prefix shared with the key before, and the key.
 
     Each inner node of the tree holds the loser of the match there with the length of the prefix that it shares with
     the key that beat it. Against the next key from below, the one that shares more with the last winner is smaller.
@@ -105,7 +134,7 @@ def merged(runs: list[tuple[np.ndarray, bytes]], length: int) -> Iterator[tuple[
 
     winner = build(1) if count > 1 else 0
     while keys[winner] is not None:
-        yield winner, common[winner] == length
+        yield winner, common[winner], keys[winner]
         advance(winner)
         node = (winner + count) // 2
         while node:
@@ -114,73 +143,114 @@ def merged(runs: list[tuple[np.ndarray, bytes]], length: int) -> Iterator[tuple[
 
 
 def _runs(texts: DataFrame, bounds: list[bytes], length: int) -> DataFrame:
-    """Front-coded sorted runs of the suffixes whose window mark is in the row's ``marks``, cut at ``bounds``."""
-    edges = np.array(bounds, dtype=f"S{length}")
+    """Front-coded sorted runs of the suffixes whose hash is in the row's ``marks``, cut at ``bounds``.
 
-    def cut(ids: list[np.ndarray], starts: list[np.ndarray], keys: list[np.ndarray]) -> Iterator[pd.DataFrame]:
-        who, where, key = np.concatenate(ids), np.concatenate(starts), np.concatenate(keys)
-        words = np.pad(key, ((0, 0), (0, -length % 8))).view(">u8").astype(np.uint64)
-        order = np.lexsort((who, *words.T[::-1]))
+    Rows with a negative ``part`` hold what a run itself shows to be repeated: ``shared`` is empty, ``starts`` and
+    ``rest`` are the first and last places where a repeated string begins.
+    """
+    edges = np.array(bounds, dtype=f"S{GRAM}")
+
+    def cut(ids: list[np.ndarray], places: list[np.ndarray], keys: list[np.ndarray]) -> Iterator[pd.DataFrame]:
+        who, where, key = np.concatenate(ids), np.concatenate(places), np.concatenate(keys)
+        order = sorted_order(key, who)
         who, where, key = who[order], where[order], key[order]
-        ends = np.searchsorted(np.ascontiguousarray(key).view(f"S{length}").ravel(), edges) if len(edges) else []
+        new = shared_prefixes(key) < key.shape[1]
+        known = who > who[np.flatnonzero(new)][np.cumsum(new) - 1]
+        first, last = where[known] - key[known, -1], where[known] - key[known, -2]
+        if known.any():
+            yield pd.DataFrame({"part": [-1 - TaskContext.get().partitionId()], "ids": [who[known].tobytes()], "starts": [first.astype(np.int32).tobytes()],
+                                "shared": [b""], "rest": [last.astype(np.int32).tobytes()]})
+        who, where, key = who[~known], where[~known], key[~known]
+        ends = np.searchsorted(np.ascontiguousarray(key[:, :GRAM]).view(f"S{GRAM}").ravel(), edges) if len(edges) else []
         for part, (a, b) in enumerate(zip([0, *ends], [*ends, len(key)])):
             if a < b:
                 shared, rest = front_coded(key[a:b])
                 yield pd.DataFrame({"part": [part], "ids": [who[a:b].tobytes()], "starts": [where[a:b].tobytes()], "shared": [shared.tobytes()], "rest": [rest]})
 
     def sort(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids, starts, keys, held = [], [], [], 0
+        ids, places, keys, held = [], [], [], 0
         for frame in frames:
             for doc, data, marks in frame.itertuples(index=False):
-                found = np.flatnonzero(np.isin(window_marks(data, length), marks)).astype(np.int32)
-                for i in range(0, len(found), RUN):
-                    at = found[i:i + RUN]
+                mark, *found = anchors(data, length)
+                wanted = np.isin(mark, marks)
+                found = [column[wanted] for column in found]
+                for i in range(0, len(found[0]), RUN):
+                    at, fewest, most = (column[i:i + RUN] for column in found)
                     ids.append(np.full(len(at), doc, np.int64))
-                    starts.append(at)
-                    keys.append(np.lib.stride_tricks.sliding_window_view(np.frombuffer(data, np.uint8), length)[at])
+                    places.append(at.astype(np.int32))
+                    keys.append(rows_at(data, at, fewest, most, length))
                     held += len(at)
                     if held >= RUN:
-                        yield from cut(ids, starts, keys)
-                        ids, starts, keys, held = [], [], [], 0
+                        yield from cut(ids, places, keys)
+                        ids, places, keys, held = [], [], [], 0
         if held:
-            yield from cut(ids, starts, keys)
+            yield from cut(ids, places, keys)
 
     return texts.mapInPandas(sort, "part int, ids binary, starts binary, shared binary, rest binary")
 
 
+def repeated_windows(ids: np.ndarray, keys: np.ndarray, common: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Fewest and most bytes before each anchor in its windows that an earlier document has; -1 as most if there are none.
+
+    ``keys`` are sorted rows of :func:`rows_at` and ``common`` their shared prefixes.
+    """
+    before = keys[:, length:-2]
+    order = sorted_order(before)
+    alike = shared_prefixes(before[order])
+    side = np.empty(len(ids), np.int64)
+    low, high = np.full(len(ids), length), np.full(len(ids), -1)
+    for ahead in range(length - GRAM + 1):
+        rows = np.flatnonzero((keys[:, -2] <= ahead) & (ahead <= keys[:, -1]))
+        side[order] = np.cumsum(alike < ahead)
+        _, window = np.unique((np.cumsum(common < length - ahead) * (len(ids) + 1) + side)[rows], return_inverse=True)
+        first = np.full(len(rows), np.iinfo(np.int64).max)
+        np.minimum.at(first, window, ids[rows])
+        again = rows[ids[rows] > first[window]]
+        low[again], high[again] = np.minimum(low[again], ahead), ahead
+    return low, high
+
+
 def _merge_range(length: int):
     def merge(frame: pd.DataFrame) -> pd.DataFrame:
         ids = [np.frombuffer(x, np.int64) for x in frame["ids"]]
         starts = [np.frombuffer(x, np.int32) for x in frame["starts"]]
-        order = np.fromiter((2 * run + same for run, same in merged([(np.frombuffer(s, np.uint8), r) for s, r in zip(frame["shared"], frame["rest"])], length)), np.int64)
-        source, new = order >> 1, order & 1 == 0
-        who, where = np.empty(len(order), np.int64), np.empty(len(order), np.int32)
-        for run in range(len(ids)):
-            who[source == run], where[source == run] = ids[run], starts[run]
-        first = np.minimum.reduceat(who, np.flatnonzero(new))[np.cumsum(new) - 1]
-        who, where = who[who > first], where[who > first]
-        order = np.lexsort((where, who))
+        if frame["part"].iloc[0] < 0:
+            who, first, last = np.concatenate(ids), np.concatenate(starts), np.concatenate([np.frombuffer(x, np.int32) for x in frame["rest"]])
+        else:
+            width = 2 * length - GRAM + 2
+            source, common, keys = zip(*merged([(np.frombuffer(s, np.uint8), r) for s, r in zip(frame["shared"], frame["rest"])], width))
+            source, who, where = np.array(source), np.empty(len(source), np.int64), np.empty(len(source), np.int32)
+            for run in range(len(ids)):
+                who[source == run], where[source == run] = ids[run], starts[run]
+            low, high = repeated_windows(who, np.frombuffer(b"".join(keys), np.uint8).reshape(-1, width), np.array(common), length)
+            found = high >= 0
+            who, first, last = who[found], (where - high)[found], (where - low)[found]
+        order = np.argsort(who, kind="stable")
         docs, at = np.unique(who[order], return_index=True)
-        return pd.DataFrame({"id": docs, "starts": np.split(where[order], at[1:]) if len(docs) else []})
+        split = lambda column: np.split(column[order].astype(np.int32), at[1:]) if len(docs) else []
+        return pd.DataFrame({"id": docs, "first": split(first), "last": split(last)})
     return merge
 
 
 def repeated_starts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """``id`` and ``starts``, places where a string of ``length`` bytes begins that an earlier document has; from rows ``id``, ``data``."""
-    mark = F.pandas_udf(lambda texts: texts.map(lambda data: np.unique(window_marks(data, length))), "array<long>")
+    """Where strings of ``length`` bytes begin that an earlier document has; from rows ``id``, ``data``.
+
+    Rows ``id``, ``first``, ``last`` hold two arrays: stretches of the text between the first and last such place
+    around an anchor. All strings of a stretch overlap at the anchor, so they cover it without a gap.
+    """
+    mark = F.pandas_udf(lambda texts: texts.map(lambda data: np.unique(anchors(data, length)[0])), "array<long>")
     marks = docs.select("id", F.explode(mark("data")).alias("mark")).repartition("mark")
     recurring = marks.groupBy("mark").agg(F.min("id").alias("one"), F.max("id").alias("other")).where("one < other").select("mark")
     wanted = saved(marks.join(recurring, "mark").groupBy("id").agg(F.collect_list("mark").alias("marks")))
-    size = wanted.agg(F.sum(F.size("marks"))).first()[0] or 0
-    parts = max(1, round(size * (length - GRAM) / 2 / RANGE))
+    parts = max(1, round((wanted.agg(F.sum(F.size("marks"))).first()[0] or 0) / RANGE))
     texts = docs.join(wanted, "id").select("id", "data", "marks")
     bounds = []
     if parts > 1:
-        place = (F.rand(5) * F.greatest(F.length("data") - length, F.lit(1))).cast("int") + 1
-        sample = texts.select(F.substring("data", place, F.lit(length)).alias("key")).sample(min(1.0, 200 * parts / max(1, wanted.count())), 5)
-        keys = sorted(bytes(r[0]) for r in sample.limit(400 * parts).collect())
+        place = (F.rand(5) * F.greatest(F.length("data") - GRAM, F.lit(1))).cast("int") + 1
+        sample = docs.where(F.length("data") >= length).select(F.substring("data", place, F.lit(GRAM)).alias("key"))
+        keys = sorted(bytes(r[0]) for r in sample.sample(min(1.0, 200 * parts / max(1, wanted.count())), 5).limit(400 * parts).collect())
         bounds = sorted({keys[i * len(keys) // parts] for i in range(1, parts)}) if keys else []
-    return _runs(texts, bounds, length).groupBy("part").applyInPandas(_merge_range(length), "id long, starts array<int>")
+    return _runs(texts, bounds, length).groupBy("part").applyInPandas(_merge_range(length), "id long, first array<int>, last array<int>")
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -189,17 +259,17 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id
     digests = saved(rows.where(F.length("data") >= length).select("id", F.sha2("data", 256).alias("digest")))
     first = digests.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     copies = saved(digests.join(first, "digest").where("id > first").select("id"))
-    starts = repeated_starts(rows.join(copies, "id", "left_anti"), length).groupBy("id").agg(F.flatten(F.collect_list("starts")).alias("starts"))
-    found = starts.withColumn("whole", F.lit(False)).unionByName(copies.select("id", F.lit(None).cast("array<int>").alias("starts"), F.lit(True).alias("whole")))
+    starts = repeated_starts(rows.join(copies, "id", "left_anti"), length).groupBy("id").agg(*(F.flatten(F.collect_list(c)).alias(c) for c in ("first", "last")))
+    found = starts.withColumn("whole", F.lit(False)).unionByName(copies.withColumn("whole", F.lit(True)), allowMissingColumns=True)
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             out = []
-            for doc, data, starts, whole in frame.itertuples(index=False):
+            for doc, data, first, last, whole in frame.itertuples(index=False):
                 change = np.zeros(len(data) + 1, np.int64)
-                if starts is not None:
-                    np.add.at(change, starts, 1)
-                    np.add.at(change, np.asarray(starts) + length, -1)
+                if first is not None:
+                    np.add.at(change, first, 1)
+                    np.add.at(change, np.asarray(last) + length, -1)
                 gone = np.cumsum(change)[:-1] > 0 if whole is not True else np.ones(len(data), bool)
                 spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
                 out.append((doc, len(data), int(gone.sum()), spans, np.frombuffer(data, np.uint8)[~gone].tobytes()))
