@@ -58,11 +58,16 @@ def anchors(data: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray,
 
 
 def rows_at(data: bytes, places: np.ndarray, fewest: np.ndarray, most: np.ndarray, length: int) -> np.ndarray:
-    """The bytes from each place on, those before it from right to left, and the two counts of its windows."""
+    """The bytes from each place on, those before it from right to left, and the two counts of its windows.
+
+    Bytes that lie in none of its windows are zero.
+    """
     before = length - GRAM
     padded = np.frombuffer(bytes(before) + data + bytes(length), np.uint8)
     around = np.lib.stride_tricks.sliding_window_view(padded, before + length)[places]
-    return np.hstack([around[:, before:], around[:, :before][:, ::-1], np.stack([fewest, most], 1).astype(np.uint8)])
+    after = np.where(np.arange(length) < (length - fewest)[:, None], around[:, before:], 0)
+    ahead = np.where(np.arange(before) < most[:, None], around[:, :before][:, ::-1], 0)
+    return np.hstack([after, ahead, np.stack([fewest, most], 1)]).astype(np.uint8)
 
 
 def shared_prefixes(keys: np.ndarray) -> np.ndarray:
@@ -171,6 +176,8 @@ def _runs(texts: DataFrame, bounds: list[bytes], length: int) -> DataFrame:
         ids, places, keys, held = [], [], [], 0
         for frame in frames:
             for doc, data, marks in frame.itertuples(index=False):
+                if marks is None:
+                    continue
                 mark, *found = anchors(data, length)
                 wanted = np.isin(mark, marks)
                 found = [column[wanted] for column in found]
@@ -232,18 +239,21 @@ def _merge_range(length: int):
     return merge
 
 
-def repeated_starts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """Where strings of ``length`` bytes begin that an earlier document has; from rows ``id``, ``data``.
+def repeated_starts(docs: DataFrame, copies: DataFrame, length: int = LENGTH) -> DataFrame:
+    """Where strings of ``length`` bytes begin that an earlier document has; from rows ``id``, ``data``, but for the ids in ``copies``.
 
     Rows ``id``, ``first``, ``last`` hold two arrays: stretches of the text between the first and last such place
     around an anchor. All strings of a stretch overlap at the anchor, so they cover it without a gap.
+
+    Copies count as one text when recurring hashes are sought. The join with the texts is an outer one, so that
+    Spark can use its shuffle of them again when the caller joins the result to the same rows.
     """
     mark = F.pandas_udf(lambda texts: texts.map(lambda data: np.unique(anchors(data, length)[0])), "array<long>")
-    marks = docs.select("id", F.explode(mark("data")).alias("mark")).repartition("mark")
-    recurring = marks.groupBy("mark").agg(F.min("id").alias("one"), F.max("id").alias("other")).where("one < other").select("mark")
-    wanted = saved(marks.join(recurring, "mark").groupBy("id").agg(F.collect_list("mark").alias("marks")))
+    marks = docs.select("id", F.xxhash64("data").alias("text"), F.explode(mark("data")).alias("mark")).repartition("mark")
+    recurring = marks.groupBy("mark").agg(F.min("text").alias("one"), F.max("text").alias("other")).where("one < other").select("mark")
+    wanted = saved(marks.join(recurring, "mark").groupBy("id").agg(F.collect_list("mark").alias("marks")).join(copies, "id", "left_anti"))
     parts = max(1, round((wanted.agg(F.sum(F.size("marks"))).first()[0] or 0) / RANGE))
-    texts = docs.join(wanted, "id").select("id", "data", "marks")
+    texts = docs.join(wanted, "id", "left").select("id", "data", "marks")
     bounds = []
     if parts > 1:
         place = (F.rand(5) * F.greatest(F.length("data") - GRAM, F.lit(1))).cast("int") + 1
@@ -257,9 +267,9 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id
     """``id_col``, ``n_bytes``, ``n_removed``, ``n_spans`` (stretches removed) and ``kept`` (the bytes left) of every document."""
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("data"))
     digests = saved(rows.where(F.length("data") >= length).select("id", F.sha2("data", 256).alias("digest")))
-    first = digests.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    first = saved(digests.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last"))
     copies = saved(digests.join(first, "digest").where("id > first").select("id"))
-    starts = repeated_starts(rows.join(copies, "id", "left_anti"), length).groupBy("id").agg(*(F.flatten(F.collect_list(c)).alias(c) for c in ("first", "last")))
+    starts = repeated_starts(rows, copies, length).groupBy("id").agg(*(F.flatten(F.collect_list(c)).alias(c) for c in ("first", "last")))
     found = starts.withColumn("whole", F.lit(False)).unionByName(copies.withColumn("whole", F.lit(True)), allowMissingColumns=True)
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
