@@ -250,10 +250,11 @@ def repeated_starts(docs: DataFrame, copies: DataFrame, length: int = LENGTH) ->
     """
     mark = F.pandas_udf(lambda texts: texts.map(lambda data: np.unique(anchors(data, length)[0])), "array<long>")
     marks = docs.select("id", F.xxhash64("data").alias("text"), F.explode(mark("data")).alias("mark")).repartition("mark")
-    recurring = marks.groupBy("mark").agg(F.min("text").alias("one"), F.max("text").alias("other")).where("one < other").select("mark")
-    wanted = saved(marks.join(recurring, "mark").groupBy("id").agg(F.collect_list("mark").alias("marks")).join(copies, "id", "left_anti"))
+    # Both uses of the marks need the same columns, so that they share one shuffle.
+    recurring = marks.groupBy("mark").agg(F.min("text").alias("one"), F.max("text").alias("other"), F.count("id").alias("n")).where("one < other and n > 1").select("mark")
+    wanted = saved(marks.join(recurring, "mark").groupBy("id").agg(F.collect_list("mark").alias("marks"), F.min("text").alias("text")).join(copies, "id", "left_anti"))
     parts = max(1, round((wanted.agg(F.sum(F.size("marks"))).first()[0] or 0) / RANGE))
-    texts = docs.join(wanted, "id", "left").select("id", "data", "marks")
+    texts = docs.join(wanted.select("id", "marks"), "id", "left").select("id", "data", "marks")
     bounds = []
     if parts > 1:
         place = (F.rand(5) * F.greatest(F.length("data") - GRAM, F.lit(1))).cast("int") + 1
