@@ -20,6 +20,7 @@ A null text is an empty one. Documents shorter than ``length`` stay as they are.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,6 +36,8 @@ LENGTH = 50
 GRAM, RUN, RANGE = 16, 500_000, 200_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _PLACE = np.uint64(2**31 - 1)
+#: Bits of a hash that are shuffled. Two that agree by chance cost a needless comparison, not a wrong result.
+_SENT = np.uint64(2**48 - 1)
 
 
 def anchors(data: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -54,7 +57,15 @@ def anchors(data: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray,
     chosen = (np.minimum(least[:windows], least[wanted - span:][:windows]) & _PLACE).astype(np.int64)
     first = np.flatnonzero(np.r_[True, chosen[1:] != chosen[:-1]])
     places = chosen[first]
-    return hashes[places].view(np.int64), places, places - np.r_[first[1:] - 1, windows - 1], places - first
+    return (hashes[places] & _SENT).view(np.int64), places, places - np.r_[first[1:] - 1, windows - 1], places - first
+
+
+def packed(column: np.ndarray | bytes) -> bytes:
+    return zlib.compress(column, 1)
+
+
+def unpacked(column: bytes, kind: type = np.int64) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(column), kind)
 
 
 def rows_at(data: bytes, places: np.ndarray, fewest: np.ndarray, most: np.ndarray, length: int) -> np.ndarray:
@@ -163,14 +174,14 @@ def _runs(texts: DataFrame, bounds: list[bytes], length: int) -> DataFrame:
         known = who > who[np.flatnonzero(new)][np.cumsum(new) - 1]
         first, last = where[known] - key[known, -1], where[known] - key[known, -2]
         if known.any():
-            yield pd.DataFrame({"part": [-1 - TaskContext.get().partitionId()], "ids": [who[known].tobytes()], "starts": [first.astype(np.int32).tobytes()],
-                                "shared": [b""], "rest": [last.astype(np.int32).tobytes()]})
+            yield pd.DataFrame({"part": [-1 - TaskContext.get().partitionId()], "ids": [packed(who[known])], "starts": [packed(first.astype(np.int32))],
+                                "shared": [b""], "rest": [packed(last.astype(np.int32))]})
         who, where, key = who[~known], where[~known], key[~known]
         ends = np.searchsorted(np.ascontiguousarray(key[:, :GRAM]).view(f"S{GRAM}").ravel(), edges) if len(edges) else []
         for part, (a, b) in enumerate(zip([0, *ends], [*ends, len(key)])):
             if a < b:
                 shared, rest = front_coded(key[a:b])
-                yield pd.DataFrame({"part": [part], "ids": [who[a:b].tobytes()], "starts": [where[a:b].tobytes()], "shared": [shared.tobytes()], "rest": [rest]})
+                yield pd.DataFrame({"part": [part], "ids": [packed(who[a:b])], "starts": [packed(where[a:b])], "shared": [packed(shared)], "rest": [packed(rest)]})
 
     def sort(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids, places, keys, held = [], [], [], 0
@@ -219,31 +230,27 @@ def repeated_windows(ids: np.ndarray, keys: np.ndarray, common: np.ndarray, leng
 
 def _merge_range(length: int):
     def merge(frame: pd.DataFrame) -> pd.DataFrame:
-        ids = [np.frombuffer(x, np.int64) for x in frame["ids"]]
-        starts = [np.frombuffer(x, np.int32) for x in frame["starts"]]
+        ids = [unpacked(x) for x in frame["ids"]]
+        starts = [unpacked(x, np.int32) for x in frame["starts"]]
         if frame["part"].iloc[0] < 0:
-            who, first, last = np.concatenate(ids), np.concatenate(starts), np.concatenate([np.frombuffer(x, np.int32) for x in frame["rest"]])
+            who, first, last = np.concatenate(ids), np.concatenate(starts), np.concatenate([unpacked(x, np.int32) for x in frame["rest"]])
         else:
             width = 2 * length - GRAM + 2
-            source, common, keys = zip(*merged([(np.frombuffer(s, np.uint8), r) for s, r in zip(frame["shared"], frame["rest"])], width))
+            source, common, keys = zip(*merged([(unpacked(s, np.uint8), zlib.decompress(r)) for s, r in zip(frame["shared"], frame["rest"])], width))
             source, who, where = np.array(source), np.empty(len(source), np.int64), np.empty(len(source), np.int32)
             for run in range(len(ids)):
                 who[source == run], where[source == run] = ids[run], starts[run]
             low, high = repeated_windows(who, np.frombuffer(b"".join(keys), np.uint8).reshape(-1, width), np.array(common), length)
             found = high >= 0
             who, first, last = who[found], (where - high)[found], (where - low)[found]
-        order = np.argsort(who, kind="stable")
-        docs, at = np.unique(who[order], return_index=True)
-        split = lambda column: np.split(column[order].astype(np.int32), at[1:]) if len(docs) else []
-        return pd.DataFrame({"id": docs, "first": split(first), "last": split(last)})
+        return pd.DataFrame({"id": who, "first": first, "last": last})
     return merge
 
 
 def repeated_starts(docs: DataFrame, copies: DataFrame, length: int = LENGTH) -> DataFrame:
     """Where strings of ``length`` bytes begin that an earlier document has; from rows ``id``, ``data``, but for the ids in ``copies``.
 
-    Rows ``id``, ``first``, ``last`` hold two arrays: stretches of the text between the first and last such place
-    around an anchor. All strings of a stretch overlap at the anchor, so they cover it without a gap.
+    Each row ``id``, ``first``, ``last`` is for the stretch of text around one anchor, with its first and last such place. All strings of a stretch overlap at the anchor, so they cover it without a gap.
 
     Copies count as one text when recurring hashes are sought. The join with the texts is an outer one, so that
     Spark can use its shuffle of them again when the caller joins the result to the same rows.
@@ -261,7 +268,7 @@ def repeated_starts(docs: DataFrame, copies: DataFrame, length: int = LENGTH) ->
         sample = docs.where(F.length("data") >= length).select(F.substring("data", place, F.lit(GRAM)).alias("key"))
         keys = sorted(bytes(r[0]) for r in sample.sample(min(1.0, 200 * parts / max(1, wanted.count())), 5).limit(400 * parts).collect())
         bounds = sorted({keys[i * len(keys) // parts] for i in range(1, parts)}) if keys else []
-    return _runs(texts, bounds, length).groupBy("part").applyInPandas(_merge_range(length), "id long, first array<int>, last array<int>")
+    return _runs(texts, bounds, length).groupBy("part").applyInPandas(_merge_range(length), "id long, first int, last int")
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -270,7 +277,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id
     digests = saved(rows.where(F.length("data") >= length).select("id", F.sha2("data", 256).alias("digest")))
     first = saved(digests.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last"))
     copies = saved(digests.join(first, "digest").where("id > first").select("id"))
-    starts = repeated_starts(rows, copies, length).groupBy("id").agg(*(F.flatten(F.collect_list(c)).alias(c) for c in ("first", "last")))
+    starts = repeated_starts(rows, copies, length).groupBy("id").agg(*(F.collect_list(c).alias(c) for c in ("first", "last")))
     found = starts.withColumn("whole", F.lit(False)).unionByName(copies.withColumn("whole", F.lit(True)), allowMissingColumns=True)
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
