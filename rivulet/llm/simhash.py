@@ -53,7 +53,8 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
 
 
 def _distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return np.bitwise_count(a ^ b)
+    # Signed numbers would have the bits of their absolute value counted.
+    return np.bitwise_count((a ^ b).view(np.uint64))
 
 
 def vantage_tree(sample: np.ndarray, levels: int) -> list[tuple[int, int]]:
