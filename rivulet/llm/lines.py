@@ -4,11 +4,11 @@ Every window of ``min_lines`` consecutive lines selects its smallest line hash a
 run of that length is sure to share one. Fingerprints are joined by value, and only those that recur are followed
 up: from each place the match is extended both ways, as far as a window reaches that selected it, and windows with
 equal lines are compared by position. The first one stays, later ones are deleted; overlapping ones join up to
-longer runs.
+longer runs. A single line of more than ``LONG_WORDS`` words is a passage by itself and counts as a run as well.
 
 "Earlier" means a smaller document id, then a smaller place in the text. Lines without a word neither count towards
 a run nor interrupt it, and go with a run that encloses them. A null text stays null; an emptied document stays as
-an empty text. No document is dropped. Documents shorter than ``min_lines`` are never changed.
+an empty text. No document is dropped.
 """
 
 from __future__ import annotations
@@ -20,21 +20,30 @@ from rivulet.llm.shared import saved
 
 #: Consecutive lines that must recur before they are deleted.
 MIN_LINES = 2
+#: A line with more words than this is deleted even if it recurs alone.
+LONG_WORDS = 50
 
 
 def _fingerprints(docs: DataFrame, min_lines: int, id_col: str, text_col: str) -> DataFrame:
-    """One row per window: the smallest line hash ``fp``, the place of that line, and the window's own hash and extent."""
-    found = F.filter(F.transform(F.split(F.col(text_col), "\n"), lambda s, i: F.when(s.rlike(r"\S"), F.struct(i.alias("at"), F.xxhash64(s).alias("hash")))),
-                     lambda s: s.isNotNull())
-    part = F.slice("hashes", F.col("i") + 1, min_lines)
+    """One row per window: the smallest line hash ``fp``, the place of that line, and the window's own hash and extent.
+
+    A long line is a window too. Its own hash is a second one of its text, so that two hashes have to agree here as well.
+    """
+    long = lambda s: (F.length(s) > 2 * LONG_WORDS) & s.rlike(rf"^\s*+(?:\S++\s++){{{LONG_WORDS}}}\S")
+    found = F.filter(F.transform(F.split(F.col(text_col), "\n"), lambda s, i: F.when(s.rlike(r"\S"), F.struct(
+        i.alias("at"), F.xxhash64(s).alias("hash"), F.when(long(s), F.xxhash64(F.lit(LONG_WORDS), s)).alias("own")))), lambda s: s.isNotNull())
+    starts = F.sequence(F.lit(0), F.size("hashes") - 1)
+    runs = F.transform(F.filter(starts, lambda i: i <= F.size("hashes") - min_lines), lambda i: F.struct(i.alias("i"), F.lit(min_lines).alias("n")))
+    alone = F.transform(F.filter(starts, lambda i: F.get("owns", i).isNotNull()), lambda i: F.struct(i.alias("i"), F.lit(1).alias("n")))
+    part = F.slice("hashes", F.col("i") + 1, F.col("n"))
     return (
         docs.select(F.col(id_col).alias("id"), found.alias("lines"))
-        .where(F.size("lines") >= min_lines)
-        .select("id", F.col("lines.at").alias("ats"), F.col("lines.hash").alias("hashes"))
-        .select("id", "ats", "hashes", F.explode(F.sequence(F.lit(0), F.size("hashes") - min_lines)).alias("i"))
-        .select("id", F.array_min(part).alias("fp"), F.xxhash64(part).alias("window"),
+        .where(F.size("lines") > 0)
+        .select("id", F.col("lines.at").alias("ats"), F.col("lines.hash").alias("hashes"), F.col("lines.own").alias("owns"))
+        .select("id", "ats", "hashes", "owns", F.inline(F.concat(runs, alone) if min_lines > 1 else runs))
+        .select("id", F.array_min(part).alias("fp"), F.when(F.col("n") == min_lines, F.xxhash64(part)).otherwise(F.get("owns", "i")).alias("window"),
                 F.get("ats", F.col("i") + F.array_position(part, F.array_min(part)).cast("int") - 1).alias("at"),
-                F.get("ats", F.col("i")).alias("first"), F.get("ats", F.col("i") + (min_lines - 1)).alias("last"))
+                F.get("ats", F.col("i")).alias("first"), F.get("ats", F.col("i") + F.col("n") - 1).alias("last"))
     )
 
 
