@@ -36,12 +36,13 @@ ENTITIES = regex.compile(rf"""
   | (?P<secret>(?i:token|secret|password|passwd|api[_-]?key)["']?[ ]*[=:][ ]*["']?\K[\w+/=.-]{{8,}} | \b[0-9a-f]{{32,}}\b | \bAKIA[0-9A-Z]{{16}}\b)
   | (?P<iban>\b[A-Z]{{2}}\d{{2}}(?:[ ]?[A-Z0-9]{{4}}){{3,7}}(?:[ ]?[A-Z0-9]{{1,3}})?\b)
   | (?P<ip>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){{3}}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d))
-  | (?P<phone>(?<![\w+])(?:\+\d{{1,3}}[ .-]?)?(?:\(\d{{2,4}}\)[ ]?|\d{{3}}[.-])\d{{3}}[ .-]\d{{4}}(?!\d) | \+\d{{1,3}}(?:[ .-]?\d{{2,4}}){{2,5}}(?!\d))
+  | (?P<phone>(?<![\w+])(?:\+\d{{1,3}}[ .-]?)?(?:\(\d{{2,4}}\)[ ]?|\d{{3}}[.-])\d{{3}}[ .-]\d{{4}}(?!\d)
+        | \+(?:(?=(?:[ .-]?\d){{7}})\d{{1,3}}(?:[ .-]?\d{{1,4}}){{2,5}} | \d{{1,3}}(?:[ .-]?\d{{2,4}}){{2,5}})(?!\d))
   | (?P<number>(?<!\d)(?:\d{{13,19}}|\d{{4}}(?:[ -]\d{{4}}){{3}}|\d{{3}}-\d{{2}}-\d{{4}})(?!\d))
   | (?P<name>\b{_TITLES}[ ]+\K\p{{Lu}}[\p{{L}}'-]+(?:[ ]\p{{Lu}}[\p{{L}}'-]+){{0,2}} | \b(?:{_FIRST})[ ]\p{{Lu}}\p{{Ll}}[\p{{L}}'-]*)
 """, regex.VERBOSE)
 #: Every detected value has one of these in its line, which is quick to see.
-HINTS = regex.compile(rf"\d{{3}}|\d\.\d|@|[=:]|\b(?:{_TITLES}|{_FIRST})|[0-9a-f]{{32}}|AKIA")
+HINTS = regex.compile(rf"\d{{3}}|\d\.\d|\+\d|[A-Z]{{2}}\d\d|@|[=:]|\b(?:{_TITLES}|{_FIRST})|[0-9a-f]{{32}}|AKIA")
 
 
 def entities(text: str) -> Iterator[regex.Match]:
