@@ -36,12 +36,13 @@ class Rule:
 
 
 #: The shares are those commonly used for web text; the word lengths leave room for languages with long compounds.
+#: Many scripts write vowels as combining marks. These belong to their letters: they are no symbols and make no word longer.
 RULES = (
     Rule("symbols", lambda text, n: n("n_symbols") * 10 > n("n_words")),
-    Rule("word length", lambda text, n: ~(n("word_chars") / n("n_words")).between(2, 15)),
+    Rule("word length", lambda text, n: ~((n("word_chars") - F.regexp_count(text, F.lit(r"\p{M}"))) / n("n_words")).between(2, 15)),
     Rule("repeated lines", lambda text, n: (n("n_dup_lines") > 3) & (n("n_dup_lines") * 10 > 3 * (F.regexp_count(text, F.lit("\n")) + 1))),
     Rule("capitals", lambda text, n: F.length(F.regexp_replace(text, r"\P{Lu}+", "")) * 2 > n("word_chars")),
-    Rule("letters", lambda text, n: F.length(F.regexp_replace(text, r"[\p{L}\s]+", "")) * 10 > 4 * n("word_chars")),
+    Rule("letters", lambda text, n: F.length(F.regexp_replace(text, r"[\p{L}\p{M}\s]+", "")) * 10 > 4 * n("word_chars")),
     Rule("exclamations", lambda text, n: F.regexp_count(text, F.lit("!")) * 5 > n("n_words")),
     Rule("cut lines", lambda text, n: F.regexp_count(text, F.lit(r"(\.\.\.|…)\s*(\n|\z)")) * 10 > 3 * (F.regexp_count(text, F.lit("\n")) + 1)),
 )
