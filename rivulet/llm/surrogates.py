@@ -27,6 +27,8 @@ CLASSES = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "áéíóú", "àèì
            "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ")
 #: First and last character of scripts without capitals, each a class of its own.
 RANGES = (("一", "龥"), ("가", "힣"), ("ぁ", "ん"), ("ァ", "ン"), ("א", "ת"), ("ء", "ي"))
+#: The values of a part of an IP address, as characters.
+OCTETS = "".join(map(chr, range(256)))
 FEMALE = ("anna", "maria", "laura", "julia", "sarah", "emma", "sophie", "claire", "elena", "carmen", "mary", "linda", "susan", "petra", "ingrid", "marie")
 MALE = ("john", "james", "peter", "thomas", "paul", "michael", "david", "robert", "jean", "pierre", "hans", "klaus", "carlos", "juan", "pedro", "luis")
 _TITLES = r"(?:Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Mme|Mlle|Monsieur|Madame|Señora?|Sra?|Srta|Don|Doña)\b\.?"
@@ -86,9 +88,7 @@ def permuted(value: str, key: bytes, classes: dict[str, str] | None = None) -> s
 def walked(value: str, draw: Callable[[str], str], fits: Callable[[str], bool]) -> str:
     """``draw`` repeated until the result fits and is new. As ``draw`` is a permutation, so is this on the values that fit."""
     new = draw(value)
-    for _ in range(1000):
-        if new == value or fits(new):
-            break
+    while new != value and not fits(new):
         new = draw(new)
     return new if new != value else draw(value)
 
@@ -119,9 +119,8 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
         domain, _, top = domain.rpartition(".")
         return f"{draw(local)}@{draw(domain)}.{top}"
     if kind == "ip":
-        octets = lambda v: ".".join(str(int(v[i:i + 3])) for i in range(0, 12, 3))
-        plain = "".join(f"{int(o):03d}" for o in value.split("."))
-        return octets(walked(plain, draw, lambda v: all(int(v[i:i + 3]) < 256 for i in range(0, 12, 3))))
+        octets = "".join(chr(int(o)) for o in value.split("."))
+        return ".".join(str(ord(o)) for o in permuted(octets, key, dict.fromkeys(OCTETS, OCTETS)))
     if kind in ("phone", "number"):
         digits = regex.sub(r"\D", "", value)
         keep = max(0, len(digits) - 10) if kind == "phone" else 0
