@@ -3,7 +3,7 @@
 The target of a source is its weight's share of all words, but at most ``max_repeats`` times its own words. What is
 above that is dealt out again to the other sources by weight, until no source is above. A source whose target is 2.3
 times its size is taken whole twice. The remaining 0.3 is a seeded sample: documents are ordered by a hash of their
-id, taken while they fit, and where the target falls, the documents at that place are taken in part.
+id and taken whole until the target is reached; only the one document in which it falls is taken in part.
 
 A null source is a source of its own. Null and empty texts have no words; nothing of them is taken. The same input
 and seed give the same mix, however the rows are spread.
@@ -56,19 +56,29 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: float
         rows.append((source, size, target, copies, max(0.0, target - copies * size)))
     plan = docs.sparkSession.createDataFrame(rows, "source string, source_size long, target double, whole int, rest double")
     before = F.sum("size").over(Window.partitionBy("source").orderBy("place")) - F.col("size")
-    ends = (
+    places = (
         by_place.withColumn("before", before).withColumnRenamed("source", "of")
         .join(plan, F.col("of").eqNullSafe(F.col("source")))
         .where("before <= rest and rest < before + size")
-        .select("of", F.col("place").alias("end"), ((F.col("rest") - F.col("before")) / F.col("size")).alias("part"))
+        .select("of", F.col("place").alias("end"), (F.col("rest") - F.col("before")).alias("left"))
+    )
+    # Only the documents of a source's last place are put in order, a small part of the source.
+    rank = F.struct(F.xxhash64(F.lit(seed), F.col("id")).alias("hash"), F.col("id"))
+    before = F.sum("size").over(Window.partitionBy("of").orderBy("rank")) - F.col("size")
+    ends = (
+        sized.join(F.broadcast(places) if len(rows) <= 100_000 else places, F.col("source").eqNullSafe(F.col("of")) & (F.col("place") == F.col("end")))
+        .select("of", "end", "left", "size", rank.alias("rank")).withColumn("before", before)
+        .where("before <= left and left < before + size")
+        .select("of", "end", F.col("rank").alias("last"), (F.col("left") - F.col("before")).alias("part"))
     )
     plan = plan.join(ends, F.col("of").eqNullSafe(F.col("source")), "left").drop("of").withColumnRenamed("source", "of")
-    share = F.when(F.col("place") < F.col("end"), 1.0).when(F.col("place") == F.col("end"), F.col("part")).otherwise(0.0)
+    earlier = (F.col("place") < F.col("end")) | ((F.col("place") == F.col("end")) & (rank < F.col("last")))
+    whole = F.col("whole") + F.coalesce(earlier, F.lit(False)).cast("int")
+    part = F.when((F.col("place") == F.col("end")) & (rank == F.col("last")), F.round("part")).otherwise(0)
     return (
         sized.join(F.broadcast(plan) if len(rows) <= 100_000 else plan, F.col("source").eqNullSafe(F.col("of")))
-        .select(F.col("id").alias(id_col), "size", "source_size", "target",
-                (F.col("whole") + (share == 1.0).cast("int")).alias("copies"),
-                (F.col("whole") * F.col("size") + F.round(share * F.col("size"))).cast("long").alias("taken"))
+        .select(F.col("id").alias(id_col), "size", "source_size", "target", whole.alias("copies"),
+                (whole * F.col("size") + part).cast("long").alias("taken"))
     )
 
 
