@@ -7,6 +7,9 @@ two values never share a surrogate, and one value has the same surrogate in ever
 that machines would have to share. Common first names are exchanged for others of the same gender. A draw that gives
 the old value again, or a name of the common list, collides and is drawn on.
 
+Where a document has a detected name, its words are also replaced wherever else they stand in that document, so "Smith"
+before or after "Dr. Smith" has the same surrogate.
+
 Text without a detected value is unchanged. A null text stays null. Whole texts are searched. The key decides all
 surrogates: keep it secret, as who has it can undo them.
 """
@@ -46,6 +49,11 @@ ENTITIES = regex.compile(rf"""
 #: Every detected value has one of these in its line, which is quick to see.
 HINTS = regex.compile(rf"\d{{3}}|\d\.\d|\+\d|[A-Z]{{2}}\d\d|@|[=:]|\b(?:{_TITLES}|{_FIRST})|[0-9a-f]{{32}}|AKIA")
 
+#: A capitalised word, without a possessive ending.
+NAME_WORD = regex.compile(r"\b\p{Lu}\p{L}*+(?:['-](?=\p{Lu})\p{L}++)*+")
+#: Words that the capitals of a heading can make part of a name. They are replaced there, but not elsewhere.
+NO_NAMES = frozenset("the and you your his her she they this that with from for but when then der die und sie ist mit nicht les des est pour dans los las que una por para".split())
+
 
 def entities(text: str) -> Iterator[regex.Match]:
     """The detected values in order. None goes over the end of a line."""
@@ -56,6 +64,20 @@ def entities(text: str) -> Iterator[regex.Match]:
         yield from ENTITIES.finditer(text, start, end := len(text) if end < 0 else end)
 
 
+def located(text: str) -> list[tuple[str, int, int]]:
+    """Kind, start and end of the detected values and, between them, of bare mentions of the names among them."""
+    values = [(m.lastgroup, *m.span()) for m in entities(text)]
+    known = {w.lower() for kind, start, end in values if kind == "name" for w in NAME_WORD.findall(text, start, end)} - NO_NAMES
+    if not known:
+        return values
+    found, last = [], 0
+    for value in (*values, ("", len(text), len(text))):
+        found += [("name", *m.span()) for m in NAME_WORD.finditer(text, last, value[1]) if m[0].lower() in known]
+        found.append(value)
+        last = value[2]
+    return found[:-1]
+
+
 @lru_cache(maxsize=1)
 def _classes() -> dict[str, str]:
     groups = [*CLASSES, *(c.upper() for c in CLASSES[1:]), *("".join(map(chr, range(ord(a), ord(b) + 1))) for a, b in RANGES)]
@@ -142,12 +164,12 @@ def replaced(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str =
         if text is None:
             return None, []
         out, found, end, size = [], [], 0, 0
-        for match in entities(text):
-            new = surrogate(match.lastgroup, match[0], secret)
-            out += [text[end:match.start()], new]
-            size += match.start() - end
-            found.append({"kind": match.lastgroup, "start": size, "surrogate": new})
-            size, end = size + len(new), match.end()
+        for kind, start, stop in located(text):
+            new = surrogate(kind, text[start:stop], secret)
+            out += [text[end:start], new]
+            size += start - end
+            found.append({"kind": kind, "start": size, "surrogate": new})
+            size, end = size + len(new), stop
         return "".join([*out, text[end:]]), found
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
