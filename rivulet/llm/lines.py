@@ -1,10 +1,9 @@
 """Deletes runs of lines that already occurred earlier in a document collection.
 
-Every window of ``min_lines`` consecutive lines selects its smallest line hash as a fingerprint, so each repeated
-run of that length is sure to share one. Fingerprints are joined by value, and only those that recur are followed
-up: from each place the match is extended both ways, as far as a window reaches that selected it, and windows with
-equal lines are compared by position. The first one stays, later ones are deleted; overlapping ones join up to
-longer runs. A single line of more than ``LONG_WORDS`` words is a passage by itself and counts as a run as well.
+Every window of ``min_lines`` consecutive lines is hashed, and so is every single line of more than ``LONG_WORDS``
+words, which is a passage by itself. Of windows with equal hashes the first one stays and later ones are deleted;
+overlapping ones join up to longer runs. Windows whose smallest line hash stands in one place only are left out before
+that.
 
 "Earlier" means a smaller document id, then a smaller place in the text. Lines without a word neither count towards
 a run nor interrupt it, and go with a run that encloses them. A null text stays null; an emptied document stays as
