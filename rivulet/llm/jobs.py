@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm import bpe, language, lines, mixing, quality, simhash, suffixes, surrogates, topk, warc
+from rivulet.llm import bpe, centroids, language, lines, minhash, mixing, quality, simhash, suffixes, surrogates, topk, warc
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -78,3 +78,16 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without strings of 50 bytes that an earlier one has."""
     found = suffixes.without_repeats(_table(spark, data_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The component of near copies that every document is in, and whether it is the one to keep."""
+    found = minhash.near_copies(_table(spark, data_dir, "documents"))
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every vector, with the digest of its centroid."""
+    found = centroids.clustered(_table(spark, data_dir, "embeddings"))
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"))

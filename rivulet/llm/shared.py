@@ -20,3 +20,10 @@ def saved(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the cluster's checkpoint folder, so that a lost executor repeats nothing before it."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def whole_vectors(vector: Column, scale: int) -> Column:
+    """``floor(scale * x)`` of every component; null for a vector that is null or holds a null, NaN or infinite component."""
+    doubles = vector.cast("array<double>")
+    finite = F.forall(doubles, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    return F.when(finite, F.transform(doubles, lambda x: F.floor(x * scale).cast("long")))

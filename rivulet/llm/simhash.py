@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.llm.components import connected_components
+from rivulet.llm.components import connected_components, smallest_reached
 from rivulet.llm.shared import saved
 
 SHINGLE_WORDS = 3
@@ -91,20 +91,6 @@ def _visits(prints: np.ndarray, tree: list[tuple[int, int]], max_bits: int) -> I
     yield from walk(0, np.arange(len(prints)), True)
 
 
-def _merge(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The smallest index that each of ``n`` items reaches over the links ``a``-``b``."""
-    label = np.arange(n)
-    while True:
-        low = np.minimum(label[a], label[b])
-        new = label.copy()
-        np.minimum.at(new, label[a], low)
-        np.minimum.at(new, label[b], low)
-        new = new[new]
-        if (new == label).all():
-            return label
-        label = new
-
-
 def linked(prints: np.ndarray, home: np.ndarray, max_bits: int) -> np.ndarray:
     """For each fingerprint, the smallest index that it reaches over links which have an end at home."""
     found: list[tuple[np.ndarray, np.ndarray]] = []
@@ -124,7 +110,7 @@ def linked(prints: np.ndarray, home: np.ndarray, max_bits: int) -> np.ndarray:
                 found.append((points[p], part[o]))
                 held += len(p)
                 if held > MAX_LINKS:
-                    label = _merge(len(prints), *map(np.concatenate, zip(*found, (np.arange(len(prints)), label))))
+                    label = smallest_reached(len(prints), *map(np.concatenate, zip(*found, (np.arange(len(prints)), label))))
                     found.clear()
                     held = 0
             return
@@ -133,7 +119,7 @@ def linked(prints: np.ndarray, home: np.ndarray, max_bits: int) -> np.ndarray:
         search(points[far > radius], others[other > radius - max_bits])
 
     search(np.flatnonzero(home), np.arange(len(prints)))
-    return _merge(len(prints), *map(np.concatenate, zip(*found, (np.arange(len(prints)), label))))
+    return smallest_reached(len(prints), *map(np.concatenate, zip(*found, (np.arange(len(prints)), label))))
 
 
 def links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
