@@ -284,7 +284,7 @@ GEMSTAT_UNIT_CATALOG_SQL = f"""
 WITH r AS ({GEMSTAT_PREPARE_LENIENT_SQL}),
 u AS (SELECT param_code, {UNITS_SQL} AS units FROM r WHERE param_code IS NOT NULL GROUP BY param_code)
 SELECT u.param_code, u.units, p.parameter_long_name AS param_desc
-FROM u JOIN (SELECT DISTINCT parameter_code, parameter_long_name FROM gems_parameters) p
+FROM u JOIN (SELECT DISTINCT * FROM gems_parameters) p
   ON u.param_code = p.parameter_code
 """
 

@@ -140,3 +140,19 @@ def cv_filter_summary(monthly: DataFrame, max_cv: float = 0.5) -> DataFrame:
         F.count_if(F.col("count") == 1).alias("single_sample"),
         F.count_if(stable).alias("stable"))
     return counts.withColumn("dropped", F.col("groups") - F.col("stable"))
+
+
+def parameter_correlations(normalized: DataFrame) -> DataFrame:
+    """``n`` and Pearson ``correlation`` of the transformed means of every two parameters at the same station and month.
+
+    A station and month has one row per parameter, so its pairs come from one short list and no join is needed. The sums
+    behind each correlation are merged task by task.
+    """
+    finite = F.col("pt_value").isNotNull() & ~F.isnan("pt_value") & (F.abs("pt_value") < float("inf"))
+    together = normalized.where(finite).groupBy("lat", "lon", "station_id", "origin", "month").agg(F.collect_list(F.struct("param_code", "pt_value")).alias("means"))
+    pairs = F.flatten(F.transform("means", lambda a: F.transform(F.filter("means", lambda b: b.param_code > a.param_code), lambda b: F.struct(
+        a.param_code.alias("param_a"), b.param_code.alias("param_b"), a.pt_value.alias("a"), b.pt_value.alias("b")))))
+    constant = (F.min("a") == F.max("a")) | (F.min("b") == F.max("b"))
+    correlation = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
+    return together.select(F.inline(pairs)).groupBy("param_a", "param_b").agg(
+        F.count(F.lit(1)).alias("n"), F.when(~constant, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), correlation))).alias("correlation"))

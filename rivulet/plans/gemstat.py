@@ -8,7 +8,7 @@ values.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.functions.dates import iso_day
@@ -59,16 +59,25 @@ def _sample_rows(samples: DataFrame) -> DataFrame:
         "gems_station_number", "sample_date", "parameter_code", "value_flags", "value", "unit")
 
 
+def river_readings(stations: DataFrame, parameters: DataFrame, samples: DataFrame) -> DataFrame:
+    """Canonical readings of river stations, those without a value included."""
+    joined = lookup(_sample_rows(samples), river_stations(stations), "gems_station_number", bound=stations)
+    joined = lookup(joined, _parameter_rows(parameters), "parameter_code", bound=parameters)
+    return to_canonical(joined, _canonical_map(), ORIGIN_GEMSTAT)
+
+
 def prepare_lenient(stations: DataFrame, parameters: DataFrame, samples: DataFrame) -> DataFrame:
     """Canonical readings of river stations; flagged, zero, negative and unlocated readings stay.
 
     A sample matching k river station rows appears k times; readings equal
     after projection all stay, since de-duplication only sees raw rows.
     """
-    readings = drop_missing(_sample_rows(samples), "value")
-    joined = lookup(readings, river_stations(stations), "gems_station_number", bound=stations)
-    joined = lookup(joined, _parameter_rows(parameters), "parameter_code", bound=parameters)
-    return to_canonical(joined, _canonical_map(), ORIGIN_GEMSTAT)
+    return drop_missing(river_readings(stations, parameters, samples), "value")
+
+
+def strict_value() -> Column:
+    """A present, positive value without a flag."""
+    return ~is_missing("value") & (F.col("value") > 0) & F.col("value_flags").isNull()
 
 
 def prepare_strict(stations: DataFrame, parameters: DataFrame, samples: DataFrame,
@@ -80,8 +89,7 @@ def prepare_strict(stations: DataFrame, parameters: DataFrame, samples: DataFram
     ).select("gems_station_number", "latitude", "longitude")
     allowed = (allowlist.select(F.col(allow_column).alias("parameter_code"))
                .filter(F.col("parameter_code").isNotNull()).distinct())
-    readings = _sample_rows(samples).filter(
-        ~is_missing("value") & (F.col("value") > 0) & F.col("value_flags").isNull())
+    readings = _sample_rows(samples).filter(strict_value())
     readings = readings.join(checked_broadcast(allowed, bound=allowlist), "parameter_code", "left_semi")
     joined = lookup(readings, station_rows, "gems_station_number", bound=stations)
     joined = lookup(joined, _parameter_rows(parameters), "parameter_code", bound=parameters)
@@ -89,10 +97,10 @@ def prepare_strict(stations: DataFrame, parameters: DataFrame, samples: DataFram
 
 
 def unit_catalog_lenient(readings: DataFrame, parameters: DataFrame) -> DataFrame:
-    """Units each code carries in its readings, once per distinct (code, long name) parameter row."""
+    """Units each code carries in its readings, once per distinct parameter row; rows that differ in their unit all count."""
     units = readings.filter(F.col("param_code").isNotNull()).groupBy("param_code").agg(
         sorted_distinct("unit").alias("units"))
-    names = _parameter_rows(parameters).distinct().withColumnRenamed("parameter_code", "param_code")
+    names = _parameter_rows(parameters).withColumnRenamed("parameter_code", "param_code")
     joined = lookup(units, names, "param_code", bound=parameters)
     return joined.select("param_code", "units", F.col("parameter_long_name").alias("param_desc"))
 

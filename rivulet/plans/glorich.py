@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.dates import GLORICH_TIMESTAMP_FORMATS, timestamp_day
 from rivulet.operators.aggregates import sorted_distinct
-from rivulet.operators.cleaning import dedupe_rows, to_canonical
+from rivulet.operators.cleaning import dedupe_rows, drop_missing, to_canonical
 from rivulet.operators.lookups import lookup, lookup_renamed
 from rivulet.operators.reshape import unpivot_with_remarks
 from rivulet.functions.numbers import parse_decimal_comma
@@ -32,10 +32,10 @@ def long_readings(hydrochem: DataFrame) -> DataFrame:
     return unpivot_with_remarks(dedupe_rows(hydrochem), SAMPLE_IDS)
 
 
-def prepare(locations: DataFrame, parameters: DataFrame, hydrochem: DataFrame,
-            formats=GLORICH_TIMESTAMP_FORMATS) -> DataFrame:
-    """Canonical readings without remarks and with a readable value."""
-    readings = long_readings(hydrochem).filter(F.col("remark").isNull() & F.col("obs_value").isNotNull())
+def unremarked_readings(locations: DataFrame, parameters: DataFrame, hydrochem: DataFrame,
+                        formats=GLORICH_TIMESTAMP_FORMATS) -> DataFrame:
+    """Canonical readings without remarks, those without a readable value included."""
+    readings = long_readings(hydrochem).filter(F.col("remark").isNull())
     readings = readings.select("stat_id", timestamp_day("result_datetime", formats).alias("date"),
                                "obs_param", "obs_value")
     joined = lookup(readings, point_stations(locations), "stat_id", bound=locations)
@@ -53,6 +53,12 @@ def prepare(locations: DataFrame, parameters: DataFrame, hydrochem: DataFrame,
     }, ORIGIN_GLORICH)
 
 
+def prepare(locations: DataFrame, parameters: DataFrame, hydrochem: DataFrame,
+            formats=GLORICH_TIMESTAMP_FORMATS) -> DataFrame:
+    """Canonical readings without remarks and with a readable value."""
+    return drop_missing(unremarked_readings(locations, parameters, hydrochem, formats), "value")
+
+
 def unit_catalog(readings: DataFrame, parameters: DataFrame) -> DataFrame:
     """Units each parameter carries in its readings, with its description."""
     units = readings.filter(F.col("param_code").isNotNull()).groupBy("param_code").agg(

@@ -56,12 +56,11 @@ def surface_sites(sites: DataFrame) -> DataFrame:
     return site_stages(sites)[-1][1].select("monitoring_site_identifier", "lon", "lat")
 
 
-def prepare(sites: DataFrame, properties: DataFrame, measurements: DataFrame,
-            dedupe_measurements: bool = True) -> DataFrame:
-    """Canonical river readings from located surface-water sites; every record version stays."""
+def river_readings(sites: DataFrame, properties: DataFrame, measurements: DataFrame,
+                   dedupe_measurements: bool = True) -> DataFrame:
+    """Canonical river readings from located surface-water sites, those without a value included."""
     rows = dedupe_rows(measurements) if dedupe_measurements else measurements
-    rows = keep_equal(rows, "parameter_water_body_category", RIVER_CATEGORY)
-    rows = drop_missing(rows, "result_observed_value").select(
+    rows = keep_equal(rows, "parameter_water_body_category", RIVER_CATEGORY).select(
         "monitoring_site_identifier", "observed_property_determinand_code",
         "phenomenon_time_sampling_date", "result_observed_value", "result_uom")
     joined = lookup(rows, surface_sites(sites), "monitoring_site_identifier", bound=sites)
@@ -70,6 +69,12 @@ def prepare(sites: DataFrame, properties: DataFrame, measurements: DataFrame,
     return to_canonical(joined, _canonical_map(), ORIGIN_WATERBASE)
 
 
+def prepare(sites: DataFrame, properties: DataFrame, measurements: DataFrame,
+            dedupe_measurements: bool = True) -> DataFrame:
+    """Canonical river readings from located surface-water sites; every record version stays."""
+    return drop_missing(river_readings(sites, properties, measurements, dedupe_measurements), "value")
+
+
 def version_order(df: DataFrame) -> F.Column:
     """Ordering struct of a record version: load time, then value, then remarks, then the rest.
 

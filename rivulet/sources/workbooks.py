@@ -1,12 +1,14 @@
 """Zipped workbooks: station, parameter and observation sheets from many archives.
 
 Each archive holds one Office Open XML workbook (``.xlsx``) as its first
-member; further members are ignored. Archives are listed with Spark's
-``binaryFile`` source and decoded on the executors, one task per archive,
-with the standard library's ``zipfile`` and XML parser. Every sheet row comes
-out as ``(workbook, sheet, sheet_index, row_index, cells)`` where ``cells`` is
-a JSON object from header text to cell text; typed tables per sheet role are
-then plain column selections.
+member; further members are ignored. A file may also be the workbook itself.
+Files are read with Spark's ``binaryFile`` source, so any file system that Spark
+knows will do, and decoded on the executors with the standard library's
+``zipfile`` and XML parser. Sheets are parsed row by row and leave in small
+frames, so a task holds the compressed file and one frame, however large the
+sheets are. Every sheet row comes out as ``(workbook, sheet, sheet_index,
+row_index, cells)`` where ``cells`` is a JSON object from header text to cell
+text; typed tables per sheet role are then plain column selections.
 """
 
 from __future__ import annotations
@@ -17,14 +19,14 @@ import re
 import zipfile
 import xml.etree.ElementTree as ET
 from collections.abc import Iterator, Mapping
+from itertools import islice
+from typing import IO
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rivulet.operators.cleaning import dedupe_rows
-
 SHEET_ROWS = T.StructType([
     T.StructField("workbook", T.StringType()),
     T.StructField("sheet", T.StringType()),
@@ -33,15 +35,18 @@ SHEET_ROWS = T.StructType([
     T.StructField("cells", T.StringType()),
 ])
 
-# Sheet names of the metadata sheets; every other sheet holds observations.
 STATION_SHEET = "Station_Metadata"
 PARAMETER_SHEET = "Parameter_Metadata"
-METHODS_SHEET = "Methods_Metadata"
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
        "rel": "http://schemas.openxmlformats.org/package/2006/relationships"}
+_MAIN = f"{{{_NS['m']}}}"
 _CELL_REF = re.compile(r"([A-Z]+)")
+# Characters that XML cannot hold, and carriage returns, are written as _xHHHH_.
+_ESCAPED = re.compile(r"_x([0-9A-Fa-f]{4})_")
+# Sheet rows in a frame.
+FRAME_ROWS = 5_000
 
 
 def _column_index(ref: str) -> int:
@@ -53,89 +58,105 @@ def _column_index(ref: str) -> int:
 
 
 def _text(node) -> str:
-    return "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
-
-
-def read_xlsx(data: bytes) -> Iterator[tuple[str, int, list[list[str | None]]]]:
-    """Yield (sheet name, position, rows of cell texts) for every sheet of an ``.xlsx`` workbook."""
-    with zipfile.ZipFile(io.BytesIO(data)) as book:
-        names = set(book.namelist())
+    text = "".join(t.text or "" for t in node.iter(f"{_MAIN}t"))
+    return _ESCAPED.sub(lambda m: chr(int(m[1], 16)), text) if "_x" in text else text
+
+
+def _elements(stream: IO[bytes], tag: str) -> Iterator[ET.Element]:
+    """The elements named ``tag`` of an XML document, each dropped from memory once it has been used."""
+    open_elements = []
+    for event, element in ET.iterparse(stream, events=("start", "end")):
+        if event == "start":
+            open_elements.append(element)
+            continue
+        open_elements.pop()
+        if element.tag == f"{_MAIN}{tag}":
+            yield element
+            open_elements[-1].clear()
+
+
+def _cell(cell: ET.Element, shared: list[str]) -> str | None:
+    kind, value = cell.get("t"), cell.find("m:v", _NS)
+    if kind == "inlineStr":
+        return _text(cell.find("m:is", _NS))
+    if value is None or value.text is None:
+        return None
+    if kind == "s":
+        return shared[int(value.text)]
+    if kind == "b":
+        return "TRUE" if value.text == "1" else "FALSE"
+    return value.text
+
+
+def _rows(stream: IO[bytes], shared: list[str]) -> Iterator[list[str | None]]:
+    for row in _elements(stream, "row"):
+        cells: dict[int, str | None] = {}
+        for cell in row.findall("m:c", _NS):
+            ref = cell.get("r")
+            cells[_column_index(ref) if ref else len(cells)] = _cell(cell, shared)
+        yield [cells.get(i) for i in range(max(cells, default=-1) + 1)]
+
+
+def read_xlsx(data: bytes | IO[bytes]) -> Iterator[tuple[str, int, Iterator[list[str | None]]]]:
+    """Yield (sheet name, position, rows of cell texts) for every sheet of an ``.xlsx`` workbook.
+
+    The rows are read from the file as they are asked for, so each sheet has to be used before the next one.
+    """
+    with zipfile.ZipFile(io.BytesIO(data) if isinstance(data, bytes) else data) as book:
         shared: list[str] = []
-        if "xl/sharedStrings.xml" in names:
-            shared = [_text(si) for si in ET.fromstring(book.read("xl/sharedStrings.xml")).findall("m:si", _NS)]
+        if "xl/sharedStrings.xml" in book.namelist():
+            with book.open("xl/sharedStrings.xml") as strings:
+                shared = [_text(si) for si in _elements(strings, "si")]
         rels = ET.fromstring(book.read("xl/_rels/workbook.xml.rels"))
         targets = {r.get("Id"): r.get("Target") for r in rels.findall("rel:Relationship", _NS)}
         sheets = ET.fromstring(book.read("xl/workbook.xml")).find("m:sheets", _NS)
         for position, sheet in enumerate(sheets.findall("m:sheet", _NS)):
             target = targets[sheet.get(f"{{{_NS['r']}}}id")].lstrip("/")
-            path = target if target.startswith("xl/") else f"xl/{target}"
-            root = ET.fromstring(book.read(path))
-            rows = []
-            for row in root.iter(f"{{{_NS['m']}}}row"):
-                cells: dict[int, str | None] = {}
-                for c in row.findall("m:c", _NS):
-                    kind, v = c.get("t"), c.find("m:v", _NS)
-                    if kind == "s":
-                        value = shared[int(v.text)] if v is not None else None
-                    elif kind == "inlineStr":
-                        value = _text(c.find("m:is", _NS))
-                    elif kind == "b":
-                        value = "TRUE" if v is not None and v.text == "1" else "FALSE"
-                    else:
-                        value = v.text if v is not None else None
-                    cells[_column_index(c.get("r"))] = value
-                width = max(cells) + 1 if cells else 0
-                rows.append([cells.get(i) for i in range(width)])
-            yield sheet.get("name"), position, rows
-
-
-def _first_member(archive: bytes) -> bytes:
-    with zipfile.ZipFile(io.BytesIO(archive)) as z:
-        members = [i for i in z.infolist() if not i.is_dir()]
+            with book.open(target if target.startswith("xl/") else f"xl/{target}") as stream:
+                yield sheet.get("name"), position, _rows(stream, shared)
+
+
+def _workbook(content: bytes) -> bytes:
+    """The workbook in a file: its first member, or the file itself."""
+    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        if "xl/workbook.xml" in archive.namelist():
+            return content
+        members = [i for i in archive.infolist() if not i.is_dir()]
         if not members:
             raise ValueError("archive holds no file")
-        return z.read(members[0])
-
-
-def _decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        out = []
-        for path, content in zip(batch["path"], batch["content"]):
-            workbook = path.rsplit("/", 1)[-1]
-            data = _first_member(content) if path.lower().endswith(".zip") else content
-            for sheet, position, rows in read_xlsx(data):
-                if not rows:
-                    continue
-                header = [h if h is not None else f"column_{i}" for i, h in enumerate(rows[0])]
-                for i, row in enumerate(rows[1:], start=1):
-                    cells = {h: (row[j] if j < len(row) else None) for j, h in enumerate(header)}
-                    out.append((workbook, sheet, position, i, json.dumps(cells, ensure_ascii=False)))
-        yield pd.DataFrame(out, columns=SHEET_ROWS.names)
-
-
-def scan_workbooks(spark: SparkSession, folder: str, pattern: str = "*.zip") -> DataFrame:
-    """Every sheet row of every archive (or ``.xlsx`` file) matching ``pattern`` directly in ``folder``."""
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
-             .option("recursiveFileLookup", "false").load(folder))
-    return files.select("path", "content").mapInPandas(_decode, SHEET_ROWS)
+        return archive.read(members[0])
+
 
+def _sheet_rows(path: str, content: bytes, name: str | None, from_position: int) -> Iterator[tuple[str, str, int, int, str]]:
+    workbook = path.rsplit("/", 1)[-1]
+    for sheet, position, rows in read_xlsx(_workbook(content)):
+        if position < from_position or name not in (None, sheet):
+            continue
+        header = [h if h is not None else f"column_{i}" for i, h in enumerate(next(rows, []))]
+        for i, row in enumerate(rows, start=1):
+            cells = dict(zip(header, row + [None] * (len(header) - len(row))))
+            yield workbook, sheet, position, i, json.dumps(cells, ensure_ascii=False)
 
-def sheet_table(rows: DataFrame, columns: Mapping[str, tuple[str, T.DataType]], sheet: str | None = None,
-                other_than: tuple[str, ...] = (), from_position: int | None = None) -> DataFrame:
-    """Typed table of one sheet role.
 
-    ``columns`` maps output names to (header text, type). ``sheet`` selects
-    sheets by name; ``other_than`` selects every sheet not named there;
-    ``from_position`` selects sheets at that 0-based position or later (the
-    observation sheets follow the three metadata sheets). Text that does not
-    cast becomes null.
+def scan_workbooks(spark: SparkSession, folder: str, pattern: str = "*.zip", sheet: str | None = None, from_position: int = 0) -> DataFrame:
+    """Sheet rows of every archive (or ``.xlsx`` file) matching ``pattern`` in ``folder`` and below it.
+
+    ``sheet`` picks sheets by name, ``from_position`` those at that 0-based position or later. Other sheets are not parsed.
     """
-    if sheet is not None:
-        rows = rows.filter(F.col("sheet") == sheet)
-    elif other_than:
-        rows = rows.filter(~F.col("sheet").isin(list(other_than)))
-    if from_position is not None:
-        rows = rows.filter(F.col("sheet_index") >= from_position)
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"]):
+                rows = _sheet_rows(path, content, sheet, from_position)
+                while frame := list(islice(rows, FRAME_ROWS)):
+                    yield pd.DataFrame(frame, columns=SHEET_ROWS.names)
+
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
+             .option("recursiveFileLookup", "true").load(folder))
+    return files.select("path", "content").mapInPandas(decode, SHEET_ROWS)
+
+
+def sheet_table(rows: DataFrame, columns: Mapping[str, tuple[str, T.DataType]]) -> DataFrame:
+    """Typed table of sheet rows: ``columns`` maps output names to (header text, type). Text that does not cast becomes null."""
     cells = F.from_json(F.col("cells"), T.MapType(T.StringType(), T.StringType()))
     mapped = rows.select("workbook", cells.alias("_cells"))
     out = [F.col("_cells")[header].try_cast(dtype).alias(name) for name, (header, dtype) in columns.items()]
@@ -170,16 +191,18 @@ GEMS_SAMPLE_COLUMNS = {
 }
 
 
-def gems_sheets(rows: DataFrame) -> dict[str, DataFrame]:
-    """Route decoded GEMS-style sheet rows by name: stations, parameters and observations.
+# The station, parameter and methods sheets come first, then the observation sheets under any name.
+FIRST_OBSERVATION_SHEET = 3
+
+
+def gems_sheets(spark: SparkSession, folder: str, pattern: str = "*.zip") -> dict[str, DataFrame]:
+    """The tables of GEMS-style workbooks: stations and parameters by sheet name, observations by position.
 
-    The methods sheet is skipped; every other sheet holds observations.
-    Parameter and observation rows repeated across workbooks are removed;
-    station rows keep their workbook, since the preparation compares them
-    ignoring it.
+    Rows stay as they are in the sheets, repeats included. Station rows name the file that they came from.
     """
-    stations = sheet_table(rows, GEMS_STATION_COLUMNS, sheet=STATION_SHEET)
-    parameters = dedupe_rows(sheet_table(rows, GEMS_PARAMETER_COLUMNS, sheet=PARAMETER_SHEET), ignore=["workbook"])
-    samples = sheet_table(rows, GEMS_SAMPLE_COLUMNS, other_than=(STATION_SHEET, PARAMETER_SHEET, METHODS_SHEET))
-    return {"stations": stations, "parameters": parameters,
-            "samples": dedupe_rows(samples, ignore=["workbook"])}
+    table = lambda columns, **sheets: sheet_table(scan_workbooks(spark, folder, pattern, **sheets), columns)
+    return {
+        "stations": table(GEMS_STATION_COLUMNS, sheet=STATION_SHEET),
+        "parameters": table(GEMS_PARAMETER_COLUMNS, sheet=PARAMETER_SHEET).drop("workbook"),
+        "samples": table(GEMS_SAMPLE_COLUMNS, from_position=FIRST_OBSERVATION_SHEET).drop("workbook"),
+    }

@@ -2,6 +2,7 @@
 
 import pytest
 
+from rivulet.jobs import analyses as aj
 from rivulet.jobs import distributions as dj
 from rivulet.jobs import harmonized as hj
 from rivulet.jobs import sources as sj
@@ -39,6 +40,9 @@ CASES = {
     "box_summary_trimmed": (dj.box_summary_trimmed, dj.BOX_SUMMARY_TRIMMED_SQL),
     "box_outliers_raw": (dj.box_outliers_raw, dj.BOX_OUTLIERS_RAW_SQL),
     "yearly_coverage": (dj.yearly_coverage, dj.YEARLY_COVERAGE_SQL),
+    "source_preparation_checks": (aj.source_preparation_checks, aj.SOURCE_PREPARATION_CHECKS_SQL),
+    "station_seasonal_trends": (aj.station_seasonal_trends, aj.STATION_SEASONAL_TRENDS_SQL),
+    "nearest_other_publisher_station": (aj.nearest_other_publisher_station, aj.NEAREST_OTHER_PUBLISHER_STATION_SQL),
 }
 
 
