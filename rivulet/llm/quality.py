@@ -57,27 +57,29 @@ def with_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` as one struct column ``row``, and the counts beside it.
 
     Recurring three-word windows are found by sorting one number per window: a hash of its words whose lowest
-    bits give way to its position. Windows with equal hashes are then neighbours that still know their place.
+    bits give way to its position. Windows with equal hashes are then neighbours that still know their place. The
+    longer the text, the fewer bits are left, so the full hashes decide whether neighbours are equal, and a window
+    that stands between two equal ones by chance is passed over.
 
     The counts leave through ``explode`` so that a later filter on them runs on the finished numbers. Spark would
     otherwise move it below these steps and compute the windows anew for each element.
     """
     text = F.coalesce(F.col(f"row.{text_col}"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
-    window = F.transform("words", lambda w, i: F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2))
-                         .bitwiseAND(F.col("high")).bitwiseOR(i))
-    same = lambda a, b: a.bitwiseXOR(b) <= F.col("low")
-    found = F.filter("windows", lambda w, i: same(w, F.get("windows", i + 1)) | same(w, F.get("windows", i - 1)))
-    place = lambda w: w.bitwiseAND(F.col("low"))
+    window = F.transform("words", lambda w, i: F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2)))
+    place = lambda w: w.bitwiseAND(F.col("low")).cast("int")
+    same = lambda a, b: (a.bitwiseXOR(b) <= F.col("low")) & (F.get("hashes", place(a)) == F.get("hashes", place(b)))
+    found = F.filter("windows", lambda w, i: same(w, F.get("windows", i + 1)) | same(w, F.get("windows", i - 1))
+                     | same(w, F.get("windows", i + 2)) | same(w, F.get("windows", i - 2)))
     covered = F.flatten(F.transform(found, lambda w: F.array(place(w), place(w) + 1, place(w) + 2)))
     return (
         docs.select(F.struct("*").alias("row"))
         .select("row", words_of(F.col(f"row.{text_col}")).alias("words"))
-        .select("row", "words", F.size("words").cast("long").alias("n_words"),
-                (F.pow(F.lit(2.0), F.ceil(F.log2(F.size("words") + 1.0))) - 1).cast("long").alias("low"))
+        .select("row", F.size("words").cast("long").alias("n_words"), F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
+                (F.pow(F.lit(2.0), F.ceil(F.log2(F.size("words") + 1.0))) - 1).cast("long").alias("low"),
+                F.slice(window, 1, F.greatest(F.size("words") - 2, F.lit(0))).alias("hashes"))
         .withColumn("high", F.bitwise_not("low").bitwiseAND(F.lit(2**63 - 1)))
-        .select("row", "n_words", "low", F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
-                F.sort_array(F.slice(window, 1, F.greatest(F.size("words") - 2, F.lit(0)))).alias("windows"))
+        .withColumn("windows", F.sort_array(F.transform("hashes", lambda h, i: h.bitwiseAND(F.col("high")).bitwiseOR(i))))
         .select("row", "n_words", "word_chars",
                 F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
                 F.size(lines).alias("n_lines"), F.size(F.array_distinct(lines)).alias("n_lines_once"),
