@@ -168,9 +168,9 @@ def _best(found: list[tuple[np.ndarray, ...]], k: int) -> list[tuple[np.ndarray,
 
 def _in_windows(packs: DataFrame, blocks: DataFrame, same_label: bool, k: int) -> DataFrame:
     """``anchor``, ``tag``, ``id`` and ``score`` of rows in the windows, among them the ``k`` best of each window."""
-    count = blocks.count()
-    # The number of shares and their size both grow with the root of the number of blocks.
-    shares = max(1, int(np.ceil(np.sqrt(8 * count))))
+    rows = blocks.agg(F.sum(F.length("ids") / 8)).first()[0] or 0
+    # The number of shares and their size both grow with the root of the number of rows.
+    shares = max(1, int(np.ceil(np.sqrt(8 * rows / BLOCK))))
     blocks = blocks.withColumn("share", F.pmod("block", F.lit(shares)).cast("int"))
     zones = blocks.groupBy("share").agg(F.collect_list(F.struct("block", "low_label", "high_label", "lows", "highs")).alias("zones"))
 
