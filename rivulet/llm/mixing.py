@@ -5,8 +5,8 @@ above that is dealt out again to the other sources by weight, until no source is
 times its size is taken whole twice. The remaining 0.3 is a seeded sample: documents are ordered by a hash of their
 id and taken whole until the target is reached; only the one document in which it falls is taken in part.
 
-A null source is a source of its own. Null and empty texts have no words; nothing of them is taken. The same input
-and seed give the same mix, however the rows are spread.
+A null source is a source of its own. Null and empty texts have no words; nothing of them is taken. Rows that share an
+id are taken alike. The same input and seed give the same mix, however the rows are spread.
 """
 
 from __future__ import annotations
@@ -86,7 +86,10 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_rep
                     id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """The mix itself: each document as often as it is taken, a part of it as a text cut after so many words."""
     plan = mix(docs, weights, max_repeats, seed, id_col, text_col, source_col)
-    plan = plan.select(F.col(id_col).alias("id"), "copies", (F.col("taken") - F.col("copies") * F.col("size")).alias("words")).where("copies > 0 or words > 0")
+    plan = (
+        plan.where("taken > 0").groupBy(F.col(id_col).alias("id"))
+        .agg(F.max("copies").alias("copies"), F.max(F.col("taken") - F.col("copies") * F.col("size")).alias("words"))
+    )
     text = F.col(f"row.{text_col}")
     pieces = F.split(text, r"(?<=\s)(?=\S)")
     start = F.array_join(F.slice(pieces, F.lit(1), (F.col("words") + text.rlike(r"^\s").cast("int")).cast("int")), "")

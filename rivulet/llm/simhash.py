@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.llm.components import connected_components, smallest_reached
@@ -158,6 +158,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
 
 def one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS,
                       id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The document with the smallest id of each group, with all its columns."""
-    found = near_duplicates(docs, shingle_words, max_bits, id_col, text_col)
-    return docs.join(found.where(F.col(id_col) == F.col("component_id")).select(id_col), id_col, "left_semi")
+    """The document with the smallest id of each group, with all its columns. Of rows that share this id, the smallest text stays."""
+    found = near_duplicates(docs, shingle_words, max_bits, id_col, text_col).where(F.col(id_col) == F.col("component_id"))
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id")).join(found.select(F.col(id_col).alias("id")), "id", "left_semi")
+    order = F.row_number().over(Window.partitionBy("id").orderBy(f"row.{text_col}"))
+    return rows.withColumn("place", order).where("place = 1").select("row.*")
