@@ -28,13 +28,13 @@ def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def fresh_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, without runs of lines that an earlier document has."""
-    return _sized(lines.drop_repeated_lines(docs).select(*docs.columns))
+    """Documents without runs of lines that an earlier one has. Those that have no word left go."""
+    return _sized(lines.without_repeated_lines(docs).where(F.col("text").rlike(r"\S")))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The first document of each group of near-duplicates."""
-    return simhash.one_of_each_group(docs).select(*docs.columns)
+    return simhash.one_of_each_group(docs)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
