@@ -4,15 +4,15 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from rivulet.jobs import sources
 from rivulet.plans import harmonize, waterbase
 from rivulet.plans.refresh import input_digest
 from rivulet.session import checkpoint_dir
-from rivulet.sources.tables import read_table, river_tables, table_path
-from rivulet.streaming.waterbase import current_versions, ingest_versions, latest_written
+from rivulet.sources.tables import RAW_TABLES, read_table, river_tables, table_path
+from rivulet.streaming import monthly
+from rivulet.streaming.waterbase import current_versions, ingest_versions, last_batch, replaced_versions
 
 
 def _state_dir(spark: SparkSession, source: str, job: str) -> str:
@@ -41,39 +41,32 @@ def waterbase_stream_ingest(spark: SparkSession, data_dir: str, source_path: str
 
 def monthly_climatology_stream(spark: SparkSession, data_dir: str, source_path: str | None = None,
                                state_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep the monthly statistics current while measurement versions stream in.
+    """Keep the monthly statistics current while measurement versions stream in; returns the current table.
 
-    After each batch the monthly table is written again from the static
-    GEMS-style and GLORICH-style readings (prepared once per run) and the
-    latest Waterbase-style versions; the newest written table is returned.
+    The readings of all other tables enter the groups' state once. After that, each batch changes only the groups of the
+    records that it brings versions of. When another table changes, the state is built again.
     """
     t = river_tables(spark, data_dir)
     source = source_path or table_path(data_dir, "wb_measurements")
     state = (state_dir or _state_dir(spark, source, "monthly")).rstrip("/")
     schema = read_table(spark, data_dir, "wb_measurements").schema
-    static_path = f"{state}/static_readings"
-    static = harmonize.combine_sources([sources.gemstat_prepare_lenient(spark, data_dir),
-                                        sources.glorich_prepare(spark, data_dir)])
-    static.write.mode("overwrite").parquet(static_path)
-    # Tables published from other inputs stay apart, so a change in the static tables alone is noticed too.
-    tables = f"{state}/monthly/{input_digest(spark, data_dir)}"
-
-    published: list[int] = []
-
-    def publish(latest: DataFrame, batch_id: int) -> None:
-        wb = waterbase.prepare(t.wb_sites, t.wb_properties, latest, dedupe_measurements=False)
-        union = harmonize.combine_sources([spark.read.parquet(static_path), wb])
-        monthly = harmonize.monthly_climatology(harmonize.harmonize(union, t.param_rules))
-        monthly.write.mode("overwrite").parquet(f"{tables}/batch_id={batch_id}")
-        published.append(batch_id)
-
-    ingest_versions(spark, source, state, schema, max_files_per_trigger, after_batch=publish)
-    if published:
-        # The newest table is the one this run published last; no need to scan earlier batches' output.
-        return spark.read.parquet(f"{tables}/batch_id={published[-1]}")
-    try:
-        return latest_written(spark, tables)
-    except AnalysisException:
-        # Nothing is published from these inputs yet (an empty source, or only static tables changed).
-        publish(current_versions(spark, state, schema), 0)
-        return latest_written(spark, tables)
+    groups = f"{state}/groups/{input_digest(spark, data_dir, [name for name in RAW_TABLES if name != 'wb_measurements'])}"
+
+    def river_readings(versions: DataFrame) -> DataFrame:
+        prepared = waterbase.prepare(t.wb_sites, t.wb_properties, versions, dedupe_measurements=False)
+        return harmonize.harmonize(harmonize.combine_sources([prepared]), t.param_rules)
+
+    start = monthly.started_after(spark, groups)
+    if start is None:
+        start = last_batch(spark, state)
+        others = harmonize.combine_sources([sources.gemstat_prepare_lenient(spark, data_dir), sources.glorich_prepare(spark, data_dir)])
+        readings = harmonize.harmonize(others, t.param_rules).unionByName(river_readings(current_versions(spark, state, schema)))
+        monthly.write_start(monthly.group_sums(readings), groups, start)
+
+    def change(_: DataFrame, batch_id: int) -> None:
+        if batch_id > start:
+            before, after = replaced_versions(spark, state, schema, batch_id)
+            monthly.apply_change(spark, groups, batch_id, river_readings(after), river_readings(before))
+
+    ingest_versions(spark, source, state, schema, max_files_per_trigger, after_batch=change)
+    return monthly.statistics(monthly.current_sums(spark, groups))

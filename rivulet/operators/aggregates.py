@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.functions.dates import month_of_year
@@ -76,14 +76,4 @@ def sort_by_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def preview(df: DataFrame, keys: Sequence[str], n: int = 5) -> DataFrame:
     """The first ``n`` rows in key order: a top-n report, planned as a single sort-and-limit."""
-    return df.orderBy(*keys).limit(n)
-
-
-def observe_rows(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
-    """Count the rows flowing through a step without a job of its own.
-
-    The count is gathered while the pipeline runs; read it with
-    ``observation.get`` after an action on the returned DataFrame.
-    """
-    observation = Observation(name)
-    return df.observe(observation, F.count(F.lit(1)).alias("rows")), observation
+    return sort_by_keys(df, keys).limit(n)

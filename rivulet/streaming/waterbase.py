@@ -124,6 +124,22 @@ def current_versions(spark: SparkSession, state_dir: str, schema: T.StructType)
     return _merged(spark, state_dir, schema)
 
 
+def replaced_versions(spark: SparkSession, state_dir: str, schema: T.StructType, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """The records that a batch brings versions of, as they were before it and as they are after it."""
+    brought = spark.read.schema(schema).parquet(f"{versions_log(state_dir)}/{BATCH_COLUMN}={batch_id}")
+    before = _merged(spark, state_dir, schema, batch_id - 1).join(brought.select("uid"), "uid", "left_semi").select(*schema.names).checkpoint()
+    return before, waterbase.upsert_versions(before, brought)
+
+
+def last_batch(spark: SparkSession, state_dir: str) -> int:
+    """Id of the newest batch in the versions log, -1 without one."""
+    try:
+        newest = spark.read.parquet(versions_log(state_dir)).agg(F.max(BATCH_COLUMN)).first()[0]
+    except AnalysisException:
+        return -1
+    return -1 if newest is None else newest
+
+
 def compact_versions(spark: SparkSession, state_dir: str, schema: T.StructType, upto: int) -> None:
     """Fold the versions log up to batch ``upto`` into a snapshot and commit it.
 
@@ -136,10 +152,3 @@ def compact_versions(spark: SparkSession, state_dir: str, schema: T.StructType,
     _merged(spark, state_dir, schema, upto).write.mode("overwrite").parquet(snapshot_path(state_dir, upto))
     spark.createDataFrame([(upto,)], "upto long").coalesce(1).write.mode("append").parquet(
         _commit_log(state_dir))
-
-
-def latest_written(spark: SparkSession, path: str) -> DataFrame:
-    """The newest batch's rows of an output written once per batch under ``path/batch_id=N``."""
-    table = spark.read.parquet(path)
-    newest = table.agg(F.max(BATCH_COLUMN).alias("m")).first()["m"]
-    return table.filter(F.col(BATCH_COLUMN) == F.lit(newest)).drop(BATCH_COLUMN)

@@ -39,6 +39,24 @@ CASES = {
     "parameter_quantile_99": (dj.parameter_quantile_99, dj.PARAMETER_QUANTILE_99_SQL),
     "box_summary_trimmed": (dj.box_summary_trimmed, dj.BOX_SUMMARY_TRIMMED_SQL),
     "box_outliers_raw": (dj.box_outliers_raw, dj.BOX_OUTLIERS_RAW_SQL),
+    "gemstat_strict_unit_catalog": (sj.gemstat_strict_unit_catalog, sj.GEMSTAT_STRICT_UNIT_CATALOG_SQL),
+    "gemstat_station_sheet": (sj.gemstat_station_sheet, sj.GEMSTAT_STATION_SHEET_SQL),
+    "gemstat_river_stations": (sj.gemstat_river_stations, sj.GEMSTAT_RIVER_STATIONS_SQL),
+    "waterbase_surface_sites": (sj.waterbase_surface_sites, sj.WATERBASE_SURFACE_SITES_SQL),
+    "gemstat_quality_counts": (sj.gemstat_quality_counts, sj.GEMSTAT_QUALITY_COUNTS_SQL),
+    "waterbase_quality_counts": (sj.waterbase_quality_counts, sj.WATERBASE_QUALITY_COUNTS_SQL),
+    "glorich_quality_counts": (sj.glorich_quality_counts, sj.GLORICH_QUALITY_COUNTS_SQL),
+    "distinct_water_types": (sj.distinct_water_types, sj.DISTINCT_WATER_TYPES_SQL),
+    "distinct_site_schemes": (sj.distinct_site_schemes, sj.DISTINCT_SITE_SCHEMES_SQL),
+    "harmonized_unit_check": (hj.harmonized_unit_check, hj.HARMONIZED_UNIT_CHECK_SQL),
+    "unmapped_source_codes": (hj.unmapped_source_codes, hj.UNMAPPED_SOURCE_CODES_SQL),
+    "negative_value_counts": (hj.negative_value_counts, hj.NEGATIVE_VALUE_COUNTS_SQL),
+    "origin_parameter_counts": (hj.origin_parameter_counts, hj.ORIGIN_PARAMETER_COUNTS_SQL),
+    "harmonized_stations": (hj.harmonized_stations, hj.HARMONIZED_STATIONS_SQL),
+    "stable_monthly_groups": (hj.stable_monthly_groups, hj.STABLE_MONTHLY_GROUPS_SQL),
+    "observation_year_range": (dj.observation_year_range, dj.OBSERVATION_YEAR_RANGE_SQL),
+    "cv_filter_summary": (dj.cv_filter_summary, dj.CV_FILTER_SUMMARY_SQL),
+    "trim_to_limits": (dj.trim_to_limits, dj.TRIM_TO_LIMITS_SQL),
     "yearly_coverage": (dj.yearly_coverage, dj.YEARLY_COVERAGE_SQL),
     "source_preparation_checks": (aj.source_preparation_checks, aj.SOURCE_PREPARATION_CHECKS_SQL),
     "station_seasonal_trends": (aj.station_seasonal_trends, aj.STATION_SEASONAL_TRENDS_SQL),

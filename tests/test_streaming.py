@@ -89,7 +89,26 @@ def test_streamed_monthly_table_equals_batch_counterpart(spark, test_data_root,
     batch = monthly_climatology_current(spark, data_dir)
     assert streamed.columns == batch.columns
 
-    def rounded(df):
-        return sorted(tuple("None" if v is None else (f"{v:.9g}" if isinstance(v, float) else str(v)) for v in r)
-                      for r in df.collect())
-    assert rounded(streamed) == rounded(batch)
+    groups = lambda table: {tuple(r)[:8]: tuple(r)[8:] for r in table.fillna(-1, ["std", "cv"]).collect()}
+    found, expected = groups(streamed), groups(batch)
+    assert found.keys() == expected.keys() and all(found[k] == pytest.approx(v, rel=1e-9) for k, v in expected.items())
+
+
+def test_monthly_groups_change_batch_by_batch(spark, test_data_root, scratch_dir):
+    from rivulet.jobs.harmonized import monthly_climatology_current
+    from rivulet.jobs.streams import monthly_climatology_stream
+
+    data_dir, source, state = f"{test_data_root}/odd", f"{scratch_dir}/landing", f"{scratch_dir}/state"
+    rows = read_table(spark, data_dir, "wb_measurements")
+    # The first batch lacks the newest versions; the second brings them, the third repeats some older ones.
+    newest = rows.agg(F.expr("percentile_approx(metadata_begin_life_span_version, 0.97)")).first()[0]
+    late = F.col("metadata_begin_life_span_version") > newest
+    for part in (rows.filter(~late), rows.filter(late), rows.filter(~late).limit(50)):
+        part.coalesce(1).write.mode("append").parquet(source)
+        streamed = monthly_climatology_stream(spark, data_dir, source_path=source, state_dir=state, max_files_per_trigger=1)
+    groups = lambda table: {tuple(r)[:8]: tuple(r)[8:] for r in table.fillna(-1, ["std", "cv"]).collect()}
+    expected, found = groups(monthly_climatology_current(spark, data_dir)), groups(streamed)
+    assert found.keys() == expected.keys()
+    assert all(found[k] == pytest.approx(v, rel=1e-9) for k, v in expected.items())
+    written = {r.batch_id: r["count"] for r in spark.read.parquet(f"{state}/groups/*/monthly").groupBy("batch_id").count().collect()}
+    assert written[1] < written[0] / 3 and 2 not in written
