@@ -86,3 +86,12 @@ def test_unit_catalog_keeps_null_first(spark):
     from rivulet.operators.aggregates import unit_catalog
     got = {r.param_code: r.units for r in unit_catalog(df, ["param_code"]).collect()}
     assert got == {"a": [None, "x"], "b": ["B", "a"]}
+
+
+def test_plain_unpivot_keeps_nulls_and_distinct_union_drops_repeats(spark):
+    from rivulet.operators.cleaning import union_distinct
+    from rivulet.operators.reshape import unpivot_values
+    wide = spark.createDataFrame([(1, "7,5", None)], "id int, pH string, TN string")
+    assert sorted(map(tuple, unpivot_values(wide, ["id"], ["pH", "TN"]).collect())) == [(1, "TN", None), (1, "pH", "7,5")]
+    other = spark.createDataFrame([("7,5", 1, None), ("7,5", 2, None)], "pH string, id int, TN string")
+    assert sorted(r.id for r in union_distinct([wide, other]).collect()) == [1, 2]
