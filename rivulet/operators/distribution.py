@@ -8,9 +8,10 @@ a size check.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.functions.stats import normal_quantile
@@ -116,11 +117,12 @@ def qq_line(df: DataFrame, key: str, value: str) -> DataFrame:
         F.avg(value).alias("intercept"), F.stddev_pop(value).alias("slope"))
 
 
-# Grid search for the Box-Cox lambda: each pass evaluates 2 * _HALF_GRID + 1
-# candidates per group in one aggregation, then narrows around the best.
-_HALF_GRID = 20
-_FIRST_STEP = 0.25
-_PASSES = 6
+# Bracketed search for the Box-Cox lambda: each pass compares 2 * _HALF_WIDTH + 1
+# candidates per group, then closes in around the lowest point between them.
+_HALF_WIDTH = 4
+_FIRST_STEP = 0.5
+_NARROWING = 16
+_PASSES = 4
 
 
 def _broadcast_known(df: DataFrame, rows: int) -> DataFrame:
@@ -128,6 +130,26 @@ def _broadcast_known(df: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(df) if rows <= DIMENSION_MAX_ROWS else df
 
 
+def _unit_boxcox(z: Column, lam: Column) -> Column:
+    return F.when(lam == 0, z).otherwise(F.expm1(lam * z) / lam)
+
+
+def _closer(centre: float, step: float, done: int, scores: Sequence[float]) -> tuple[float, float, int]:
+    """The next centre, step and number of narrowing passes, from the scores of the candidates around ``centre``."""
+    # Candidates so far out that their sums overflow are never the best.
+    heights = [math.log(s) if s and math.isfinite(s) else math.inf for s in scores]
+    best = min(range(len(heights)), key=lambda i: (heights[i], abs(i - _HALF_WIDTH)))
+    if math.isinf(heights[best]):
+        return centre, step / _NARROWING, done + 1
+    at = centre + (best - _HALF_WIDTH) * step
+    if best in (0, len(heights) - 1):
+        return at, step * 2, done
+    left, low, right = heights[best - 1:best + 2]
+    bend = left - 2 * low + right
+    shift = (left - right) / (2 * bend) if 0 < bend < math.inf else 0.0
+    return at + shift * step, step / _NARROWING, done + 1
+
+
 def boxcox_fit(df: DataFrame, key: str, value: str) -> DataFrame:
     """Maximum-likelihood Box-Cox lambda per group: ``key``, ``n``, ``lambda``.
 
@@ -135,12 +157,13 @@ def boxcox_fit(df: DataFrame, key: str, value: str) -> DataFrame:
     ``(lambda - 1) sum(ln x) - n/2 ln var_pop((x^lambda - 1)/lambda)`` equals
     minimising ``var_pop(expm1(lambda z) / lambda)`` (``var_pop(z)`` at 0).
     ``z`` is divided by its standard deviation first, so that the search starts
-    at the right scale however close the values lie. Each pass scores a grid of
-    candidates per group in a single distributed aggregation; only one row per group (the best candidate) reaches the driver
-    between passes. When the best candidate lies on the grid's edge the grid
-    moves there and widens, so lambda is unbounded. Groups whose
-    values have fewer than two distinct values get a null lambda. Values must
-    be positive.
+    at the right scale however close the values lie. A pass is one aggregation
+    that sums up every candidate side by side, so no value is copied; one row
+    per group reaches the driver. A parabola through the best candidate and its
+    neighbours gives the centre of the next, closer candidates. When the best
+    one lies at an end, the search moves there and widens, so lambda is
+    unbounded. Groups whose values have fewer than two distinct values get a
+    null lambda. Values must be positive.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
@@ -155,41 +178,22 @@ def boxcox_fit(df: DataFrame, key: str, value: str) -> DataFrame:
     if any(r["_bad"] for r in groups):
         raise ValueError(f"Box-Cox needs positive values; {value} has zero or negative entries")
     fit_groups = stats.filter(F.col("_sd") > 0).select(key, "_mu", "_sd")
-    fitted = {r[key]: r["_sd"] for r in groups if r["_fit"]}
+    fitted = {r[key]: r["_sd"] for r in groups if r["_fit"] and r[key] is not None}
     z = rows.join(_broadcast_known(fit_groups, len(fitted)), key).select(
         key, ((F.log("_x") - F.col("_mu")) / F.col("_sd")).alias("_z"))
     z = z.checkpoint(eager=True)
 
     key_type = df.schema[key].dataType.simpleString()
-    # Per group: [grid centre, grid step, narrowing passes done].
-    state = {k: [0.0, _FIRST_STEP, 0] for k in fitted}
-    while True:
-        active = {k: s for k, s in state.items() if s[2] < _PASSES}
-        if not active:
-            break
-        grid = spark.createDataFrame([(k, s[0], s[1]) for k, s in active.items()],
-                                     f"{key} {key_type}, _center double, _step double")
-        cand = z.join(_broadcast_known(grid, len(active)), key).select(
-            key, "_z", "_center", "_step",
-            F.explode(F.sequence(F.lit(-_HALF_GRID), F.lit(_HALF_GRID))).alias("_k"))
-        lam = F.col("_center") + F.col("_k") * F.col("_step")
-        y = F.when(lam == 0, F.col("_z")).otherwise(F.expm1(lam * F.col("_z")) / lam)
-        scores = cand.groupBy(key, "_k").agg(F.var_pop(y).alias("_score"))
-        best = scores.filter(~F.isnan("_score")).groupBy(key).agg(
-            F.min_by("_k", F.struct("_score", F.abs("_k"))).alias("_best")).collect()
-        found = {r[key]: r["_best"] for r in best}
-        for k, s in active.items():
-            if k not in found:
-                s[2] = _PASSES
-                continue
-            k_best = found[k]
-            s[0] += k_best * s[1]
-            if abs(k_best) == _HALF_GRID:
-                s[1] *= 2
-            else:
-                s[1] /= _HALF_GRID
-                s[2] += 1
-    lambdas = spark.createDataFrame([(k, s[0] / fitted[k]) for k, s in state.items()], f"{key} {key_type}, lambda double")
+    steps = range(-_HALF_WIDTH, _HALF_WIDTH + 1)
+    # Per group: centre and step of the candidates, and narrowing passes done.
+    state = {k: (0.0, _FIRST_STEP, 0) for k in fitted}
+    while active := [(k, centre, step) for k, (centre, step, done) in state.items() if done < _PASSES]:
+        brackets = spark.createDataFrame(active, f"{key} {key_type}, _centre double, _step double")
+        tried = z.join(_broadcast_known(brackets, len(active)), key)
+        spreads = [F.var_pop(_unit_boxcox(F.col("_z"), F.col("_centre") + i * F.col("_step"))) for i in steps]
+        for k, scores in tried.groupBy(key).agg(F.array(*spreads)).collect():
+            state[k] = _closer(*state[k], scores)
+    lambdas = spark.createDataFrame([(k, centre / fitted[k]) for k, (centre, _, _) in state.items()], f"{key} {key_type}, lambda double")
     return stats.join(lambdas, key, "left").select(key, "n", "lambda")
 
 

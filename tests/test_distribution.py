@@ -129,6 +129,18 @@ def test_boxcox_matches_direct_search_and_ignores_scale(spark):
         assert abs(refit[k] - fit[k]) < 1e-5
 
 
+def test_boxcox_finds_far_lambdas_and_leaves_out_groups_without_a_key(spark):
+    rnd = random.Random(5)
+    groups = {"close": [("x", 1000 + rnd.random()) for _ in range(100)], "left": [("x", 10 - rnd.lognormvariate(0, 0.5)) for _ in range(300)],
+              "two": [("x", 1.0)] * 9 + [("x", 2.0)], "heavy": [("x", rnd.paretovariate(0.7)) for _ in range(400)], None: [("x", 1.0), ("x", 2.0)]}
+    fit = {r.k: r["lambda"] for r in boxcox_fit(_frame(spark, groups), "k", "v").collect()}
+    assert fit[None] is None
+    for k in ("left", "two", "heavy"):
+        assert abs(fit[k] - _brute_lambda(np.array([v for _, v in groups[k]]))) < 1e-4, k
+    x = np.array([v for _, v in groups["close"]])
+    assert _boxcox_llf(x, fit["close"]) >= max(_boxcox_llf(x, fit["close"] + d) for d in (-5.0, 5.0))
+
+
 def test_boxcox_rejects_non_positive_values(spark):
     df = _frame(spark, {"a": [("x", 1.0), ("x", 0.0), ("x", 2.0)]})
     with pytest.raises(ValueError):
