@@ -55,11 +55,12 @@ def keep_positive(df: DataFrame, column: str) -> DataFrame:
     return df.filter(positive(column))
 
 
-def to_canonical(df: DataFrame, columns: Mapping[str, Column | str], origin: str) -> DataFrame:
+def to_canonical(df: DataFrame, columns: Mapping[str, Column | str], origin: str,
+                 extra: Mapping[str, Column] | None = None) -> DataFrame:
     """Project to the nine canonical columns, typed, with a constant origin.
 
     ``columns`` maps each canonical name but ``origin`` to a source column
-    name or expression.
+    name or expression. ``extra`` names further columns to put after them.
     """
     out = []
     for field in CANONICAL.fields:
@@ -69,7 +70,7 @@ def to_canonical(df: DataFrame, columns: Mapping[str, Column | str], origin: str
         src = columns[field.name]
         expr = F.col(src) if isinstance(src, str) else src
         out.append(expr.cast(field.dataType).alias(field.name))
-    return df.select(*out)
+    return df.select(*out, *[column.alias(name) for name, column in (extra or {}).items()])
 
 
 def union_sources(frames: Iterable[DataFrame]) -> DataFrame:

@@ -31,19 +31,21 @@ def _match(left: DataFrame, right: DataFrame, keys: Sequence[str], prefix: str)
     return cond
 
 
-def sorted_values(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def sorted_values(df: DataFrame, keys: Sequence[str], value: str, marked: str | None = None) -> DataFrame:
     """Distinct ``keys`` and ``value`` (nulls dropped) in global order, with ``copies`` and a partition id.
 
     The sorted rows are checkpointed to the cluster's checkpoint folder before
     their partition ids are used, so a lost executor cannot recompute them in
-    other partitions.
+    other partitions. ``marked`` names a boolean column of which the true ones
+    are counted as well.
     """
     keys = list(keys)
     if not keys:
         raise ValueError("exact ranks need at least one key column")
     checkpoint_dir(df.sparkSession)
-    base = df.select(*keys, F.col(value).alias("value")).filter(F.col("value").isNotNull())
-    counted = base.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("copies"))
+    base = df.select(*keys, F.col(value).alias("value"), *([marked] if marked else [])).filter(F.col("value").isNotNull())
+    counts = [F.count(F.lit(1)).alias("copies"), *([F.count_if(marked).alias(marked)] if marked else [])]
+    counted = base.groupBy(*keys, "value").agg(*counts)
     return counted.orderBy(*keys, "value").withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
 
 
@@ -64,13 +66,14 @@ def rank_spans(ordered: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def attach_ranks(ordered: DataFrame, spans: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each distinct value with the ranks of its first and last copy and its key's ``n``."""
+    """Each distinct value with the ranks of its first and last copy, its key's ``n`` and its other columns."""
+    rest = [c for c in ordered.columns if c not in {*keys, "value", "copies"}]
     piece = Window.partitionBy("_part", *keys).orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
     running = ordered.withColumn("_running", F.sum("copies").over(piece))
     cond = (running["_part"] == spans["_s_part"]) & _match(running, spans, keys, "_s_")
     last = F.col("_offset") + F.col("_running")
     return running.join(spans, cond).select(
-        *keys, "value", (last - F.col("copies") + 1).alias("first_rank"), last.alias("last_rank"), "n")
+        *keys, "value", (last - F.col("copies") + 1).alias("first_rank"), last.alias("last_rank"), "n", *rest)
 
 
 def ranked(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -24,6 +24,7 @@ from rivulet.schemas import CANONICAL_COLUMNS, MONTHLY_KEYS
 from rivulet.session import checkpoint_dir
 
 NORMALIZED_COLUMNS = MONTHLY_KEYS + ["month", "count", "mean", "std", "cv", "skew", "lambda", "pt_value", "pt_skew"]
+STATION_MONTH = ["lat", "lon", "station_id", "origin", "month"]
 
 
 def _limits(limits: DataFrame) -> DataFrame:
@@ -142,14 +143,31 @@ def cv_filter_summary(monthly: DataFrame, max_cv: float = 0.5) -> DataFrame:
     return counts.withColumn("dropped", F.col("groups") - F.col("stable"))
 
 
+def _with_finite_means(normalized: DataFrame) -> DataFrame:
+    return normalized.where(F.col("pt_value").isNotNull() & ~F.isnan("pt_value") & (F.abs("pt_value") < float("inf")))
+
+
+def station_month_features(normalized: DataFrame) -> DataFrame:
+    """One row per station and calendar month with the transformed means of all parameters as a list of fixed width.
+
+    ``features`` has an entry for every parameter of the table, in ascending order of their codes, which is null where the
+    station has no mean for it in that month; ``measured`` counts the others. Means that differ only in description or
+    unit are averaged. The codes come from the conversion rules, so there are few enough to name them in the plan.
+    """
+    means = _with_finite_means(normalized)
+    codes = sorted(r.param_code for r in means.select("param_code").distinct().collect())
+    of_code = [F.avg(F.when(F.col("param_code") == code, F.col("pt_value"))) for code in codes]
+    features = means.groupBy(*STATION_MONTH).agg(F.array(*of_code).cast("array<double>").alias("features"))
+    return features.withColumn("measured", F.size(F.array_compact("features")).cast("bigint"))
+
+
 def parameter_correlations(normalized: DataFrame) -> DataFrame:
     """``n`` and Pearson ``correlation`` of the transformed means of every two parameters at the same station and month.
 
     A station and month has one row per parameter, so its pairs come from one short list and no join is needed. The sums
     behind each correlation are merged task by task.
     """
-    finite = F.col("pt_value").isNotNull() & ~F.isnan("pt_value") & (F.abs("pt_value") < float("inf"))
-    together = normalized.where(finite).groupBy("lat", "lon", "station_id", "origin", "month").agg(F.collect_list(F.struct("param_code", "pt_value")).alias("means"))
+    together = _with_finite_means(normalized).groupBy(*STATION_MONTH).agg(F.collect_list(F.struct("param_code", "pt_value")).alias("means"))
     pairs = F.flatten(F.transform("means", lambda a: F.transform(F.filter("means", lambda b: b.param_code > a.param_code), lambda b: F.struct(
         a.param_code.alias("param_a"), b.param_code.alias("param_b"), a.pt_value.alias("a"), b.pt_value.alias("b")))))
     constant = (F.min("a") == F.max("a")) | (F.min("b") == F.max("b"))

@@ -8,6 +8,8 @@ values.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,11 +61,12 @@ def _sample_rows(samples: DataFrame) -> DataFrame:
         "gems_station_number", "sample_date", "parameter_code", "value_flags", "value", "unit")
 
 
-def river_readings(stations: DataFrame, parameters: DataFrame, samples: DataFrame) -> DataFrame:
-    """Canonical readings of river stations, those without a value included."""
+def river_readings(stations: DataFrame, parameters: DataFrame, samples: DataFrame,
+                   extra: Mapping[str, Column] | None = None) -> DataFrame:
+    """Canonical readings of river stations, those without a value included; ``extra`` adds columns made from the sample rows."""
     joined = lookup(_sample_rows(samples), river_stations(stations), "gems_station_number", bound=stations)
     joined = lookup(joined, _parameter_rows(parameters), "parameter_code", bound=parameters)
-    return to_canonical(joined, _canonical_map(), ORIGIN_GEMSTAT)
+    return to_canonical(joined, _canonical_map(), ORIGIN_GEMSTAT, extra)
 
 
 def prepare_lenient(stations: DataFrame, parameters: DataFrame, samples: DataFrame) -> DataFrame:

@@ -8,7 +8,9 @@ with a remark or without a readable value are dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.functions.dates import GLORICH_TIMESTAMP_FORMATS, timestamp_day
@@ -33,11 +35,15 @@ def long_readings(hydrochem: DataFrame) -> DataFrame:
 
 
 def unremarked_readings(locations: DataFrame, parameters: DataFrame, hydrochem: DataFrame,
-                        formats=GLORICH_TIMESTAMP_FORMATS) -> DataFrame:
-    """Canonical readings without remarks, those without a readable value included."""
-    readings = long_readings(hydrochem).filter(F.col("remark").isNull())
+                        formats=GLORICH_TIMESTAMP_FORMATS, allowed: Sequence[str] = (),
+                        extra: Mapping[str, Column] | None = None) -> DataFrame:
+    """Canonical readings without remarks other than those ``allowed``; readings without a readable value are included.
+
+    ``extra`` adds columns made from the ``remark``.
+    """
+    readings = long_readings(hydrochem).filter(F.col("remark").isNull() | F.col("remark").isin(*allowed))
     readings = readings.select("stat_id", timestamp_day("result_datetime", formats).alias("date"),
-                               "obs_param", "obs_value")
+                               "obs_param", "obs_value", "remark")
     joined = lookup(readings, point_stations(locations), "stat_id", bound=locations)
     params = parameters.select("parameter_name", "description", "unit")
     joined = lookup_renamed(joined, params, "obs_param", "parameter_name", bound=parameters)
@@ -50,7 +56,7 @@ def unremarked_readings(locations: DataFrame, parameters: DataFrame, hydrochem:
         "param_desc": "description",
         "value": "obs_value",
         "unit": "unit",
-    }, ORIGIN_GLORICH)
+    }, ORIGIN_GLORICH, extra)
 
 
 def prepare(locations: DataFrame, parameters: DataFrame, hydrochem: DataFrame,

@@ -9,7 +9,9 @@ batch jobs and by the streaming ingest.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.functions.dates import iso_day
@@ -57,16 +59,20 @@ def surface_sites(sites: DataFrame) -> DataFrame:
 
 
 def river_readings(sites: DataFrame, properties: DataFrame, measurements: DataFrame,
-                   dedupe_measurements: bool = True) -> DataFrame:
-    """Canonical river readings from located surface-water sites, those without a value included."""
+                   dedupe_measurements: bool = True, extra: Mapping[str, Column] | None = None) -> DataFrame:
+    """Canonical river readings from located surface-water sites, those without a value included.
+
+    ``extra`` adds columns made from the quantification limit of the measurement.
+    """
     rows = dedupe_rows(measurements) if dedupe_measurements else measurements
     rows = keep_equal(rows, "parameter_water_body_category", RIVER_CATEGORY).select(
         "monitoring_site_identifier", "observed_property_determinand_code",
-        "phenomenon_time_sampling_date", "result_observed_value", "result_uom")
+        "phenomenon_time_sampling_date", "result_observed_value", "result_uom",
+        "result_quality_observed_value_below_loq", "procedure_loq_value")
     joined = lookup(rows, surface_sites(sites), "monitoring_site_identifier", bound=sites)
     labels = properties.select("notation", "label")
     joined = lookup_renamed(joined, labels, "observed_property_determinand_code", "notation", bound=properties)
-    return to_canonical(joined, _canonical_map(), ORIGIN_WATERBASE)
+    return to_canonical(joined, _canonical_map(), ORIGIN_WATERBASE, extra)
 
 
 def prepare(sites: DataFrame, properties: DataFrame, measurements: DataFrame,

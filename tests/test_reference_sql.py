@@ -61,6 +61,8 @@ CASES = {
     "source_preparation_checks": (aj.source_preparation_checks, aj.SOURCE_PREPARATION_CHECKS_SQL),
     "station_seasonal_trends": (aj.station_seasonal_trends, aj.STATION_SEASONAL_TRENDS_SQL),
     "nearest_other_publisher_station": (aj.nearest_other_publisher_station, aj.NEAREST_OTHER_PUBLISHER_STATION_SQL),
+    "detection_limit_quartiles": (aj.detection_limit_quartiles, aj.DETECTION_LIMIT_QUARTILES_SQL),
+    "unit_slip_suspects": (aj.unit_slip_suspects, aj.UNIT_SLIP_SUSPECTS_SQL),
 }
 
 
