@@ -7,7 +7,7 @@ wrong bits do no harm. Texts for which two languages come out nearly alike are f
 
 Training reads a bounded sample: at most ``max_examples`` labelled texts, the same number for every language, chosen
 by a hash of the text. Whole texts are used, in training and prediction. A text that is null or has no letter is
-``und``, with the score 0. Equal texts get equal results.
+``und``, with the score 0, and so is every text if there was none to learn from. Equal texts get equal results.
 """
 
 from __future__ import annotations
@@ -88,11 +88,11 @@ def fit(rows: np.ndarray, labels: list[str], ridge: float = 1e-3) -> Model:
 
 
 def train(labelled: DataFrame, max_examples: int = MAX_EXAMPLES, text_col: str = "text", label_col: str = "lang") -> Model:
-    """Learns from rows with a text and a label."""
+    """Learns from rows with a text and a label. Without any, the model knows no language."""
     rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).alias("label")).where(F.col("text").rlike(r"\p{L}") & F.col("label").isNotNull())
     sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     if not sizes:
-        raise ValueError("no labelled text to learn from")
+        return Model([UNKNOWN], np.ones((1, 1)), np.zeros((FEATURES + 1, 1), np.float32), np.ones(1))
     each = max(1, max_examples // len(sizes))
     place = F.pmod(F.xxhash64("text"), F.lit(1 << 30))
     wanted = F.lit(False)
@@ -113,7 +113,7 @@ def identified(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col:
             for start in range(0, len(whole), 1000):
                 frame = whole.iloc[start:start + 1000]
                 best, score, ambiguous = model.decode(np.stack([features(t or "") for t in frame["text"]]))
-                letters = frame["letters"].to_numpy(bool)
+                letters = frame["letters"].to_numpy(bool) & (model.languages != [UNKNOWN])
                 yield pd.DataFrame({"id": frame["id"], "lang_pred": np.where(letters, np.array(model.languages, object)[best], UNKNOWN),
                                     "score": np.where(letters, score, 0.0).astype(float), "ambiguous": ambiguous | ~letters})
 
