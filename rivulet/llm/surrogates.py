@@ -1,11 +1,11 @@
 """Replaces personal data and secrets in texts by made-up values of the same kind.
 
 Emails, phone and card numbers, bank accounts, IP addresses, secret tokens and names after a title or a common first
-name are detected. Each gets a surrogate from a keyed permutation: characters change within their own class (digits,
-vowels, consonants, capitals, letters of the same script), so length, script and format stay. As it is a permutation,
-two values never share a surrogate, and one value has the same surrogate in every document, without a table of values
-that machines would have to share. Common first names are exchanged for others of the same gender. A draw that gives
-the old value again, or a name of the common list, collides and is drawn on.
+name are detected. Each gets the next value in a keyed order of all values of its form: characters change within their own class (digits,
+vowels, consonants, capitals, letters of the same script), so length, script and format stay. Two values never share a
+surrogate, no value is its own one, and one value has the same surrogate in every document, without a table of values
+that machines would have to share. Common first names are exchanged for others of the same gender, and no other name
+becomes one of them. Phone numbers keep their country code. Characters of scripts without a class stay.
 
 Where a document has a detected name, its words are also replaced wherever else they stand in that document, so "Smith"
 before or after "Dr. Smith" has the same surrogate.
@@ -32,6 +32,8 @@ CLASSES = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "áéíóú", "àèì
 RANGES = (("一", "龥"), ("가", "힣"), ("ぁ", "ん"), ("ァ", "ン"), ("א", "ת"), ("ء", "ي"))
 #: The values of a part of an IP address, as characters.
 OCTETS = "".join(map(chr, range(256)))
+#: International country codes have one, two or three digits; these are all of one and two.
+COUNTRY_CODE = regex.compile(r"\+(?:1|7|20|27|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})")
 FEMALE = ("anna", "maria", "laura", "julia", "sarah", "emma", "sophie", "claire", "elena", "carmen", "mary", "linda", "susan", "petra", "ingrid", "marie")
 MALE = ("john", "james", "peter", "thomas", "paul", "michael", "david", "robert", "jean", "pierre", "hans", "klaus", "carlos", "juan", "pedro", "luis")
 _TITLES = r"(?:Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Mme|Mlle|Monsieur|Madame|Señora?|Sra?|Srta|Don|Doña)\b\.?"
@@ -84,35 +86,44 @@ def _classes() -> dict[str, str]:
     return {c: group for group in groups for c in group}
 
 
-def permuted(value: str, key: bytes, classes: dict[str, str] | None = None) -> str:
-    """A keyed permutation of all strings that have the same character classes in the same places.
+def _shuffled(digits: list[int], sizes: list[int], form: bytes, key: bytes, back: bool = False) -> list[int]:
+    """A keyed permutation of all numbers with digits of these sizes, or with ``back`` its inverse.
 
-    One half of the characters is shifted by amounts that depend on the key and the other half, then the other way
-    round. Characters without a class stay.
+    One half of the digits is shifted by amounts that depend on the key and the other half, then the other way round.
     """
-    classes = classes or _classes()
-    places = [i for i, c in enumerate(value) if c in classes]
-    groups = [classes[value[i]] for i in places]
-    digits = [g.index(value[i]) for g, i in zip(groups, places)]
-    shape = repr([(i, g[:1]) for i, g in zip(places, groups)]).encode()
-    for turn in range(8 if len(digits) > 1 else 1):
-        fixed = digits[1 - turn % 2::2] if len(digits) > 1 else []
-        state = blake2b(repr((turn, fixed)).encode() + shape, key=key, digest_size=16).digest()
+    digits, many = list(digits), len(digits) > 1
+    turns = range(8 if many else 1)
+    for turn in reversed(turns) if back else turns:
+        fixed = digits[1 - turn % 2::2] if many else []
+        state = blake2b(repr((turn, fixed)).encode() + form, key=key, digest_size=16).digest()
         for n, i in enumerate(range(turn % 2, len(digits), 2)):
             shift = int.from_bytes(blake2b(n.to_bytes(4), key=state, digest_size=4).digest())
-            digits[i] = (digits[i] + shift) % len(groups[i])
-    out = list(value)
-    for i, group, digit in zip(places, groups, digits):
-        out[i] = group[digit]
-    return "".join(out)
+            digits[i] = (digits[i] + (-shift if back else shift)) % sizes[i]
+    return digits
+
 
+def following(value: str, key: bytes, fits: Callable[[str], bool] = lambda _: True, classes: dict[str, str] | None = None) -> str:
+    """The next string that fits, in a keyed circular order of all strings with the same classes in the same places.
 
-def walked(value: str, draw: Callable[[str], str], fits: Callable[[str], bool]) -> str:
-    """``draw`` repeated until the result fits and is new. As ``draw`` is a permutation, so is this on the values that fit."""
-    new = draw(value)
-    while new != value and not fits(new):
-        new = draw(new)
-    return new if new != value else draw(value)
+    Different strings that fit are followed by different ones, and a string by itself only if no other fits.
+    """
+    classes = classes or _classes()
+    places = [i for i, c in enumerate(value) if c in classes]
+    groups = [classes[value[i]] for i in places]
+    sizes = [len(g) for g in groups]
+    form = repr([(i, g[:1]) for i, g in zip(places, groups)]).encode()
+    place = _shuffled([g.index(value[i]) for g, i in zip(groups, places)], sizes, form, key)
+    new = list(value)
+    while True:
+        for i, size in enumerate(sizes):
+            place[i] = (place[i] + 1) % size
+            if place[i]:
+                break
+        for i, group, digit in zip(places, groups, _shuffled(place, sizes, form, key, back=True)):
+            new[i] = group[digit]
+        found = "".join(new)
+        if found == value or fits(found):
+            return found
 
 
 def _luhn(digits: str) -> bool:
@@ -127,32 +138,35 @@ def _name(word: str, key: bytes) -> str:
             new = order[(order.index(low) + 1) % len(order)]
             break
     else:
-        new = walked(low, lambda w: permuted(w, key), lambda w: w not in FEMALE + MALE)
+        new = following(low, key, lambda w: w not in FEMALE + MALE)
     return new.upper() if word.isupper() and len(word) > 1 else "".join(n.upper() if o.isupper() else n for n, o in zip(new, word)) if len(new) == len(word) else new.capitalize()
 
 
 def surrogate(kind: str, value: str, key: bytes) -> str:
     """The stand-in for a detected value."""
-    draw = lambda v: permuted(v, key)
     if kind == "name":
         return regex.sub(r"[^\s'-]+", lambda m: _name(m[0], key), value)
     if kind == "email":
         local, _, domain = value.lower().rpartition("@")
         domain, _, top = domain.rpartition(".")
-        return f"{draw(local)}@{draw(domain)}.{top}"
+        return f"{following(local, key)}@{following(domain, key)}.{top}"
     if kind == "ip":
         octets = "".join(chr(int(o)) for o in value.split("."))
-        return ".".join(str(ord(o)) for o in permuted(octets, key, dict.fromkeys(OCTETS, OCTETS)))
+        return ".".join(str(ord(o)) for o in following(octets, key, classes=dict.fromkeys(OCTETS, OCTETS)))
     if kind in ("phone", "number"):
         digits = regex.sub(r"\D", "", value)
-        keep = max(0, len(digits) - 10) if kind == "phone" else 0
-        valid = _luhn(digits)
-        new = digits[:keep] + walked(digits[keep:], draw, lambda v: kind == "phone" or _luhn(v) == valid)
+        if kind == "phone":
+            code = COUNTRY_CODE.match(value)
+            keep = len(code[0]) - 1 if code else max(0, len(digits) - 10)
+            new = digits[:keep] + following(digits[keep:], key)
+        else:
+            valid = _luhn(digits)
+            new = following(digits, key, lambda v: _luhn(v) == valid)
         left = iter(new)
         return "".join(next(left) if c.isdigit() else c for c in value)
     if regex.fullmatch(r"[0-9a-f]+", value):
-        return permuted(value, key, dict.fromkeys("0123456789abcdef", "0123456789abcdef"))
-    return value[:2] + draw(value[2:]) if kind == "iban" else draw(value)
+        return following(value, key, classes=dict.fromkeys("0123456789abcdef", "0123456789abcdef"))
+    return value[:2] + following(value[2:], key) if kind == "iban" else following(value, key)
 
 
 def replaced(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
