@@ -97,19 +97,8 @@ def harmonized_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct station ids in each stage's output, one row per stage."""
-    t = river_tables(spark, data_dir)  # held so the stages share the opened tables
-    harmonized = harmonize_observations(spark, data_dir)
-    parts = [
-        hz.distinct_stations(sources.gemstat_prepare_lenient(spark, data_dir), "gemstat"),
-        hz.distinct_stations(sources.waterbase_prepare(spark, data_dir), "waterbase"),
-        hz.distinct_stations(sources.glorich_prepare(spark, data_dir), "glorich"),
-        hz.distinct_stations(harmonized, "harmonized"),
-        hz.distinct_stations(hz.monthly_climatology(harmonized), "monthly"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    t = river_tables(spark, data_dir)
+    return hz.station_counts(source_union(spark, data_dir), t.param_rules)
 
 
 def station_month_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from rivulet.functions.numbers import convert_units, fill_unit
 from rivulet.operators.aggregates import monthly_stats, sorted_distinct
 from rivulet.operators.cleaning import positive, union_sources
 from rivulet.operators.lookups import checked_broadcast, lookup
-from rivulet.schemas import CANONICAL_COLUMNS
+from rivulet.schemas import CANONICAL_COLUMNS, ORIGIN_GEMSTAT, ORIGIN_GLORICH, ORIGIN_WATERBASE
 
 RULE_KEYS = ["origin", "param_code"]
 
@@ -162,7 +162,16 @@ def station_register(harmonized: DataFrame) -> DataFrame:
         F.max("date").alias("last_date"))
 
 
-def distinct_stations(df: DataFrame, dataset: str) -> DataFrame:
-    """Number of distinct station id texts in a table, as one (dataset, stations) row."""
-    return df.agg(F.count_distinct(F.col("station_id").cast("string")).alias("stations")).select(
-        F.lit(dataset).alias("dataset"), "stations")
+def station_counts(union: DataFrame, rules: DataFrame) -> DataFrame:
+    """Distinct station id texts per source (named in lower case), in the harmonised and in the monthly table.
+
+    One pass marks for every station id where it occurs, so no source is prepared more than once.
+    """
+    mapped = with_rules(union, rules, how="left")
+    harmonized = F.col("new_code").isNotNull() & positive(converted_value()) & F.col("date").isNotNull()
+    monthly = harmonized & F.col("lat").isNotNull() & F.col("lon").isNotNull() & F.col("new_desc").isNotNull()
+    datasets = {origin.lower(): F.col("origin") == origin for origin in (ORIGIN_GEMSTAT, ORIGIN_WATERBASE, ORIGIN_GLORICH)}
+    datasets |= {"harmonized": harmonized, "monthly": monthly}
+    stations = mapped.where(F.col("station_id").isNotNull()).groupBy("station_id").agg(*[F.bool_or(c).alias(name) for name, c in datasets.items()])
+    counts = stations.agg(*[F.count_if(name).alias(name) for name in datasets])
+    return counts.unpivot([], list(datasets), "dataset", "stations")
