@@ -31,15 +31,17 @@ def complete_year(monthly: DataFrame) -> DataFrame:
     levels = rows.groupBy("param_code", "month").agg(F.sum("x").alias("total"), F.count("x").alias("n"))
     levels = small_table(levels.groupBy("param_code").agg(
         F.map_from_entries(F.collect_list(F.struct("month", F.struct("total", "n")))).alias("levels"), F.sum("total").alias("total"), F.sum("n").alias("n")))
-    stations = rows.groupBy(*MONTHLY_KEYS).agg(F.map_from_entries(F.collect_list(F.struct("month", F.struct("mean", "x")))).alias("own")).join(levels, "param_code")
+    # Plain maxima, one per month, need no list that grows in memory.
+    own = F.array(*[F.max(F.when(F.col("month") == month, F.col("mean"))) for month in range(1, 13)])
+    stations = rows.groupBy(*MONTHLY_KEYS).agg(own.alias("own")).join(levels, "param_code")
 
     level = lambda month, x: _mean_of_others(F.col("levels")[month]["total"], F.col("levels")[month]["n"], x)
-    deviations = F.transform(F.map_entries("own"), lambda e: F.struct(e.key.alias("month"), (e.value.x - level(e.key, e.value.x)).alias("by")))
+    deviations = F.transform("own", lambda mean, i: F.struct((i + 1).alias("month"), (F.log(mean) - level(i + 1, F.log(mean))).alias("by")))
     year = stations.withColumn("deviations", F.filter(deviations, lambda d: d.by.isNotNull())).withColumn(
         "month", F.explode(F.sequence(F.lit(1), F.lit(12))))
 
-    x = F.col("own")[F.col("month")]["x"]
+    mean = F.get("own", F.col("month") - 1)
     others = F.filter("deviations", lambda d: d.month != F.col("month"))
     deviation = F.aggregate(others, F.lit(0.0), lambda total, d: total + d.by) / (F.size(others) + PRIOR_MONTHS)
-    expected = F.coalesce(level(F.col("month"), x), _mean_of_others(F.col("total"), F.col("n"), x))
-    return year.select(*MONTHLY_KEYS, "month", F.col("own")[F.col("month")]["mean"].alias("mean"), F.exp(expected + deviation).alias("estimate"))
+    expected = F.coalesce(level(F.col("month"), F.log(mean)), _mean_of_others(F.col("total"), F.col("n"), F.log(mean)))
+    return year.select(*MONTHLY_KEYS, "month", mean.alias("mean"), F.exp(expected + deviation).alias("estimate"))
