@@ -43,8 +43,8 @@ def monthly_climatology_stream(spark: SparkSession, data_dir: str, source_path:
                                state_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the monthly statistics current while measurement versions stream in; returns the current table.
 
-    The readings of all other tables enter the groups' state once. After that, each batch changes only the groups of the
-    records that it brings versions of. When another table changes, the state is built again.
+    The readings of all other tables enter the groups' state once, together with the first batch. After that, each batch
+    changes only the groups of the records that it brings versions of. When another table changes, the state is built again.
     """
     t = river_tables(spark, data_dir)
     source = source_path or table_path(data_dir, "wb_measurements")
@@ -56,17 +56,28 @@ def monthly_climatology_stream(spark: SparkSession, data_dir: str, source_path:
         prepared = waterbase.prepare(t.wb_sites, t.wb_properties, versions, dedupe_measurements=False)
         return harmonize.harmonize(harmonize.combine_sources([prepared]), t.param_rules)
 
-    start = monthly.started_after(spark, groups)
-    if start is None:
-        start = last_batch(spark, state)
+    def begin(versions: DataFrame, upto: int) -> None:
         others = harmonize.combine_sources([sources.gemstat_prepare_lenient(spark, data_dir), sources.glorich_prepare(spark, data_dir)])
-        readings = harmonize.harmonize(others, t.param_rules).unionByName(river_readings(current_versions(spark, state, schema)))
-        monthly.write_start(monthly.group_sums(readings), groups, start)
+        readings = harmonize.harmonize(others, t.param_rules).unionByName(river_readings(versions))
+        monthly.write_start(monthly.group_sums(readings), groups, upto)
+
+    loaded = last_batch(spark, state)
+    if loaded >= 0 and monthly.started_after(spark, groups) is None:
+        begin(current_versions(spark, state, schema), loaded)
 
     def change(_: DataFrame, batch_id: int) -> None:
-        if batch_id > start:
+        start = monthly.started_after(spark, groups)
+        if start is None or batch_id > start:
             before, after = replaced_versions(spark, state, schema, batch_id)
-            monthly.apply_change(spark, groups, batch_id, river_readings(after), river_readings(before))
+            if start is not None:
+                monthly.apply_change(spark, groups, batch_id, river_readings(after), river_readings(before))
+                return
+            begin(after, batch_id)
+            start = batch_id
+        if batch_id == start:
+            monthly.write_started(spark, groups, batch_id)
 
     ingest_versions(spark, source, state, schema, max_files_per_trigger, after_batch=change)
+    if monthly.started_after(spark, groups) is None:
+        begin(current_versions(spark, state, schema), -1)
     return monthly.statistics(monthly.current_sums(spark, groups))

@@ -130,7 +130,8 @@ def replaced_versions(spark: SparkSession, state_dir: str, schema: T.StructType,
     checkpoint_dir(spark)
     brought = spark.read.schema(schema).parquet(f"{versions_log(state_dir)}/{BATCH_COLUMN}={batch_id}")
     before = _merged(spark, state_dir, schema, batch_id - 1).join(brought.select("uid"), "uid", "left_semi").select(*schema.names).checkpoint()
-    return before, waterbase.upsert_versions(before, brought)
+    # The log holds one version per record and batch, so new records need no merge.
+    return before, brought if before.isEmpty() else waterbase.upsert_versions(before, brought)
 
 
 def last_batch(spark: SparkSession, state_dir: str) -> int:

@@ -1,5 +1,7 @@
 """Streaming ingest of record versions: batch sizes, arrival order and restarts do not change the result."""
 
+import glob
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -112,3 +114,15 @@ def test_monthly_groups_change_batch_by_batch(spark, test_data_root, scratch_dir
     assert all(found[k] == pytest.approx(v, rel=1e-9) for k, v in expected.items())
     written = {r.batch_id: r["count"] for r in spark.read.parquet(f"{state}/groups/*/monthly").groupBy("batch_id").count().collect()}
     assert written[1] < written[0] / 3 and 2 not in written
+
+
+def test_first_batch_enters_with_the_other_tables(spark, test_data_root, scratch_dir):
+    from rivulet.jobs.streams import monthly_climatology_stream
+
+    for _ in range(2):  # Running again finds nothing new and changes nothing.
+        streamed = monthly_climatology_stream(spark, f"{test_data_root}/odd", state_dir=f"{scratch_dir}/state")
+        groups = spark.read.parquet(f"{scratch_dir}/state/groups/*/start")
+        assert groups.where("origin = 'Waterbase'").count() > 0 and {r.upto for r in groups.select("upto").distinct().collect()} == {0}
+        written = spark.read.parquet(f"{scratch_dir}/state/groups/*/monthly").drop("batch_id")
+        assert sorted(map(str, written.collect())) == sorted(map(str, streamed.collect()))
+    assert not glob.glob(f"{scratch_dir}/state/groups/*/changes")
