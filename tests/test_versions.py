@@ -2,7 +2,11 @@
 
 import datetime as dt
 
-from rivulet.plans.waterbase import latest_versions, upsert_versions
+from pyspark.sql import functions as F
+
+from rivulet.operators.cleaning import spread_rows
+from rivulet.plans.waterbase import latest_versions, quality_counts, upsert_versions
+from rivulet.sources.tables import read_table
 from tests.builders import WB_MEASUREMENTS
 
 
@@ -37,3 +41,23 @@ def test_upsert_is_idempotent_and_order_free(spark):
     assert _as_set(ab) == _as_set(ba)
     assert _as_set(upsert_versions(ab, batch_b)) == _as_set(ab)
     assert {r.uid: r.result_observed_value for r in ab.collect()} == {1: 6.0, 2: 1.0, 3: 3.0}
+
+
+def test_rows_of_one_large_part_are_spread_over_tasks(spark):
+    settings = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        rows = spark.range(0, 20_000, 1, 1).selectExpr("id", "nullif(id % 3, 0) AS v")
+        sizes = [r["count"] for r in spread_rows(rows).groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 20_000 and max(sizes) < 5_000
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+
+
+def test_steps_that_hold_measurements_in_memory_spread_them_first(spark, scratch_dir):
+    spark.createDataFrame([_row(1, 1, 5.0), _row(1, 2, 6.0)], WB_MEASUREMENTS).write.parquet(f"{scratch_dir}/wb_measurements.parquet")
+    measurements = read_table(spark, scratch_dir, "wb_measurements")
+    for rows in (quality_counts(measurements),):
+        assert "REBALANCE_PARTITIONS_BY_COL" in rows._jdf.queryExecution().toString()
