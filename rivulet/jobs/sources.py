@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.dates import is_valid_date, lenient_day
-from rivulet.operators.cleaning import dedupe_rows
+from rivulet.operators.cleaning import dedupe_rows, spread_rows
 from rivulet.plans import gemstat, glorich, waterbase
 from rivulet.sources.tables import RiverTables, river_tables
 
@@ -31,13 +31,13 @@ def waterbase_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def waterbase_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest version of every Waterbase-style measurement record."""
-    return waterbase.latest_versions(river_tables(spark, data_dir).wb_measurements)
+    return waterbase.latest_versions(spread_rows(river_tables(spark, data_dir).wb_measurements))
 
 
 def waterbase_prepare_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Waterbase-style canonical readings from the latest version of each record only."""
     t = river_tables(spark, data_dir)
-    latest = waterbase.latest_versions(t.wb_measurements)
+    latest = waterbase.latest_versions(spread_rows(t.wb_measurements))
     return waterbase.prepare(t.wb_sites, t.wb_properties, latest, dedupe_measurements=False)
 
 

@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from rivulet.jobs.sources import waterbase_latest_versions
 from rivulet.operators.cleaning import spread_rows
 from rivulet.plans.waterbase import latest_versions, quality_counts, upsert_versions
 from rivulet.sources.tables import read_table
@@ -59,5 +60,5 @@ def test_rows_of_one_large_part_are_spread_over_tasks(spark):
 def test_steps_that_hold_measurements_in_memory_spread_them_first(spark, scratch_dir):
     spark.createDataFrame([_row(1, 1, 5.0), _row(1, 2, 6.0)], WB_MEASUREMENTS).write.parquet(f"{scratch_dir}/wb_measurements.parquet")
     measurements = read_table(spark, scratch_dir, "wb_measurements")
-    for rows in (quality_counts(measurements),):
+    for rows in (quality_counts(measurements), waterbase_latest_versions(spark, scratch_dir)):
         assert "REBALANCE_PARTITIONS_BY_COL" in rows._jdf.queryExecution().toString()
